@@ -70,7 +70,10 @@ def abbreviation_pattern(abbreviations: Sequence[str]) -> str:
     if len(abbrevs) > MAX_ABBREVIATIONS:
         raise ValueError(f"abbreviation list too long ({len(abbrevs)} > {MAX_ABBREVIATIONS})")
     alternatives = [_quote_regex(a) for a in abbrevs] + [r"\p{L}\."]
-    return (r"(?<![^ " + BREAK + r"])([(\[\"]*)(" + "|".join(alternatives) + r")([\")\]]*)" + BREAK)
+    # Start only at a word start, and only if the word runs up to a break mark: the
+    # alternatives are then tried on the few words that end a candidate sentence.
+    return (r"(?<![^ " + BREAK + r"])(?=[^ " + BREAK + r"]*" + BREAK + r")"
+            r"([(\[\"]*)(" + "|".join(alternatives) + r")([\")\]]*)" + BREAK)
 
 
 def mark_sentence_breaks(text: Column, abbreviations: Sequence[str]) -> Column:
