@@ -174,8 +174,10 @@ def _filesystem(uri: str):
 
 
 class ShardWriter(DataSourceArrowWriter):
-    def __init__(self, root: str, run_id: str, splits: list[str], overwrite: bool):
+    def __init__(self, root: str, run_id: str, splits: list[str], overwrite: bool,
+                 tag: str = ""):
         self.root = root.rstrip("/")
+        self.tag = tag
         self.run_id = run_id
         self.splits = splits
         self.overwrite = overwrite
@@ -220,7 +222,7 @@ class ShardWriter(DataSourceArrowWriter):
         finals = {}
         for msg in messages:
             for split, shard, staged, _, _ in (msg.files if msg else []):
-                final = f"{root}/chunked/{split}/{split}-{shard}.bin"
+                final = f"{root}/chunked/{split}/{split}-{self.tag}{shard}.bin"
                 if final in finals:
                     raise RuntimeError(f"shard {final} was written by two tasks")
                 finals[final] = staged
@@ -261,7 +263,7 @@ class ShardDataSource(DataSource):
     def writer(self, schema, overwrite: bool) -> ShardWriter:
         splits = [s for s in self.options.get("splits", "train,val,test").split(",") if s]
         return ShardWriter(self.options["path"], self.options.get("run_id") or uuid.uuid4().hex,
-                           splits, overwrite)
+                           splits, overwrite, self.options.get("tag", ""))
 
 
 def register(spark: SparkSession) -> None:
@@ -269,8 +271,9 @@ def register(spark: SparkSession) -> None:
 
 
 def write_shards(shards: DataFrame, out: str, splits: tuple[str, ...] = ("train", "val", "test"),
-                 overwrite: bool = True) -> None:
-    """Write (split, shard, article, abstract) rows as shard files under ``out``.
+                 overwrite: bool = True, tag: str = "") -> None:
+    """Write (split, shard, article, abstract) rows as shard files under ``out``, named
+    ``chunked/<split>/<split>-<tag><shard>.bin``.
 
     Rows are clustered by (split, shard) - one shuffle - so each shard is written by one task.
     """
@@ -281,5 +284,5 @@ def write_shards(shards: DataFrame, out: str, splits: tuple[str, ...] = ("train"
                  .sortWithinPartitions("split", "shard", "_key")
                  .drop("_key"))
     (clustered.write.format(ShardDataSource.name()).mode("overwrite" if overwrite else "append")
-     .option("path", out).option("splits", ",".join(splits))
+     .option("path", out).option("splits", ",".join(splits)).option("tag", tag)
      .option("run_id", uuid.uuid4().hex).save())
