@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from absforge.functions import text as tx
 from absforge.operators import checks as ck
+from absforge.operators import punkt
 from absforge.operators import extract as ex
 from absforge.operators import splits as sp
 from absforge.operators import stats as st
@@ -151,6 +152,21 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
         "sentence_idx", F.col("sentence_idx").cast("int"))
 
 
+def learn_sentence_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abbreviations, collocations and sentence starters learned from every kept abstract and
+    body section of the well-formed article files."""
+    s = ex.with_sections(parsed_of(spark, data_dir))
+    texts = s.select("path", F.inline(F.concat(
+        F.transform(F.coalesce("abs_sections", F.array().cast(ex.SECTIONS_TYPE)),
+                    lambda x: F.struct(F.lit("abstract").alias("part"), x["section_idx"]
+                                       .alias("section_idx"), x["text"].alias("text"))),
+        F.transform(F.coalesce("body_sections", F.array().cast(ex.SECTIONS_TYPE)),
+                    lambda x: F.struct(F.lit("body").alias("part"), x["section_idx"]
+                                       .alias("section_idx"), x["text"].alias("text"))))))
+    texts = bd.materialize(texts)
+    return punkt.learn_sentence_splitter(texts, ["path", "part", "section_idx"])
+
+
 # --------------------------------------------------------------------------- text
 
 def tokenize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
