@@ -123,8 +123,15 @@ def article_fields(parsed: DataFrame, abbreviations: Sequence[str]) -> DataFrame
 
 
 def filter_complete_articles(fields: DataFrame) -> DataFrame:
-    """Keep rows with a pmc id, an abstract and a full text (an empty string is not null)."""
-    return fields.dropna(subset=["pmc_id", "abstract", "full_text"])
+    """Keep rows with a pmc id, an abstract and a full text (an empty string is not null).
+
+    The test runs on the projected row inside a generator: a plain filter would be pushed below
+    the projection with the rendering expressions inlined, evaluating them twice per file.
+    """
+    row = F.struct(*[F.col(c) for c in fields.columns])
+    kept = F.filter(F.array(row), lambda r: r["pmc_id"].isNotNull() & r["abstract"].isNotNull()
+                    & r["full_text"].isNotNull())
+    return fields.select(F.inline(kept))
 
 
 def extract_articles(files: DataFrame, abbreviations: Sequence[str]) -> DataFrame:
