@@ -10,6 +10,23 @@ from absforge.operators.splits import parse_published_ids
 from absforge.sources.corpus import ARTICLE_SUFFIX, normalize_manifest_line
 from absforge.operators.extract import file_name
 
+# Manifest problems in plain SQL over ``manifest`` and the listing table ``nxml_files``.
+MANIFEST_CHECK_SQL = r"""
+WITH lines AS (
+    SELECT line_no, regexp_replace(regexp_replace(path, '\r$', ''), '^\./', '') AS path
+    FROM manifest),
+firsts AS (SELECT path, min(line_no) AS first_line FROM lines GROUP BY path),
+known AS (SELECT DISTINCT path FROM nxml_files),
+labelled AS (
+    SELECT l.line_no, l.path,
+           CASE WHEN l.path = '' THEN 'empty'
+                WHEN k.path IS NULL THEN 'missing'
+                WHEN NOT ends_with(l.path, '.nxml') THEN 'not_article'
+                WHEN l.line_no > f.first_line THEN 'repeated' END AS problem
+    FROM lines l JOIN firsts f ON l.path = f.path LEFT JOIN known k ON l.path = k.path)
+SELECT line_no, path, problem FROM labelled WHERE problem IS NOT NULL
+"""
+
 
 def parse_error_report(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """(path, length, error) of article files that are not well-formed XML."""

@@ -14,6 +14,19 @@ from absforge.functions import text as tx
 
 QUANTILES = ((50, "p50"), (90, "p90"), (99, "p99"))
 
+# The per-directory corpus summary in plain SQL over the listing table ``nxml_files``.
+CORPUS_FILE_SUMMARY_SQL = """
+SELECT CASE WHEN strpos(path, '/') > 0 THEN split_part(path, '/', 1) ELSE '' END AS directory,
+       count(*) AS files,
+       sum(CASE WHEN ends_with(path, '.nxml') THEN 1 ELSE 0 END) AS article_files,
+       sum(length) AS bytes,
+       sum(CASE WHEN length = 0 THEN 1 ELSE 0 END) AS empty_files,
+       min(modification_time) AS first_modified,
+       max(modification_time) AS last_modified
+FROM nxml_files
+GROUP BY 1
+"""
+
 
 def directory_of(path: Column) -> Column:
     """The part of a path before the first '/', or '' for a top-level file."""
