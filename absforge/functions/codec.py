@@ -153,6 +153,20 @@ def iter_records(path: str, data: bytes) -> Iterator[tuple[int, int, str, str]]:
         idx += 1
 
 
+def count_records(path: str, data: bytes) -> int:
+    """Number of records, walking length prefixes only; raise ShardFormatError if cut."""
+    pos, n, end = 0, 0, len(data)
+    while pos < end:
+        if pos + 8 > end:
+            raise ShardFormatError(path, pos, "cut inside the length prefix")
+        (size,) = _LEN.unpack_from(data, pos)
+        if size < 0 or pos + 8 + size > end:
+            raise ShardFormatError(path, pos, "cut inside the record")
+        pos += 8 + size
+        n += 1
+    return n
+
+
 def check_shard(path: str, data: bytes) -> tuple[int, bool, int | None]:
     """(complete good records before the first bad one, valid, offset of the first bad record)."""
     count = 0

@@ -111,6 +111,19 @@ def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(rows, schema=_CHECK_ARROW)
 
 
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        counts = [codec.count_records(p, c or b"")
+                  for p, c in zip(paths, batch.column("content").to_pylist())]
+        yield pa.RecordBatch.from_pydict({"path": paths, "_n": counts})
+
+
+def record_counts(files: DataFrame) -> DataFrame:
+    """(path, _n): records per file from the length prefixes alone (payloads not decoded)."""
+    return files.select("path", "content").mapInArrow(_count_batches, "path string, _n long")
+
+
 def validate_shards(files: DataFrame) -> DataFrame:
     """(path, records, valid, bad_offset) for every file whose name ends in '.bin'."""
     bins = files.where(F.col("path").endswith(".bin"))
@@ -125,9 +138,9 @@ def split_of_path(path_col) -> F.Column:
 def read_examples(files: DataFrame, pattern: str) -> DataFrame:
     """Records of the files matching ``pattern``, with ``order_idx``: the position over the
     whole read in ascending byte order of path, then stored record order."""
-    records = decode_shards(match_glob(files, pattern))
-    per_file = records.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_file.select(
+    matched = match_glob(files, pattern)
+    records = decode_shards(matched)
+    offsets = record_counts(matched).select(
         "path", (F.sum("_n").over(Window.orderBy("path")) - F.col("_n")).alias("_off"))
     return (records.join(offsets, "path")
             .select("path", "record_idx", (F.col("_off") + F.col("record_idx")).alias("order_idx"),
@@ -143,8 +156,7 @@ def shuffle_epochs(files: DataFrame, pattern: str, epochs: int, seed: int) -> Da
     if matched.select("path").limit(1).count() == 0:
         raise FileNotFoundError(f"no shard file matches {pattern!r}")
     records = decode_shards(matched)
-    per_file = records.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-    visits = (per_file.select("path", "_n", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))
+    visits = (record_counts(matched).select("path", "_n", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))
                               .alias("epoch"))
               .withColumn("epoch", F.col("epoch").cast("int")))
     key = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("epoch").cast("string"), F.col("path")))
