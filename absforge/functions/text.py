@@ -36,8 +36,8 @@ MAX_ABBREVIATIONS = 10_000
 
 def normalize_ws(col: Column) -> Column:
     """Replace every run of Unicode white space with one space and trim the ends."""
-    collapsed = F.regexp_replace(col, WS + "+", " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    # After collapsing, the only white space left is ' ', which is what trim removes.
+    return F.trim(F.regexp_replace(col, WS + "+", " "))
 
 
 def collapse_ws(col: Column) -> Column:
@@ -103,20 +103,19 @@ def tokenize(text: Column, abbreviations: Sequence[str]) -> Column:
     """
     t = normalize_ws(text)
     t = mark_sentence_breaks(t, abbreviations)
-    t = F.regexp_replace(t, r"\.\.\.", _ELLIPSIS)
-    # Periods that end a sentence, keeping any closing quote or bracket after them.
-    t = F.regexp_replace(t, r"\.([\")\]]*)" + BREAK, " .$1 ")
-    t = F.regexp_replace(t, r"\.([\")\]]*)$", " .$1")
-    t = F.regexp_replace(t, BREAK, " ")
+    t = F.replace(t, F.lit("..."), F.lit(_ELLIPSIS))
+    # Periods that end a sentence or the text, keeping any closing quote or bracket after them.
+    t = F.regexp_replace(t, r"\.([\")\]]*)(" + BREAK + "|$)", " .$1$2")
+    t = F.replace(t, F.lit(BREAK), F.lit(" "))
     # Double quotes: opening at the start, after a space or after an opening bracket.
     t = F.regexp_replace(t, r"(^|[ (\[{<])\"", "$1 `` ")
-    t = F.regexp_replace(t, r"\"", " '' ")
-    t = F.regexp_replace(t, _ELLIPSIS, " ... ")
-    t = F.regexp_replace(t, "--", " -- ")
-    t = F.regexp_replace(t, r"[;@#$%&?!()\[\]{}<>]", " $0 ")
-    t = F.regexp_replace(t, r"[,:](?!\p{Nd})", " $0 ")
+    t = F.replace(t, F.lit('"'), F.lit(" '' "))
+    t = F.replace(t, F.lit(_ELLIPSIS), F.lit(" ... "))
+    t = F.regexp_replace(t, r"--|[;@#$%&?!()\[\]{}<>]|[,:](?!\p{Nd})", " $0 ")
     t = F.concat(F.lit(" "), t, F.lit(" "))
-    t = F.regexp_replace(t, r"(?i)([^' ])('s|'m|'d|'ll|'re|'ve|n't|')(?= )", "$1 $2")
+    # Clitics at a word end, after a character that is neither a quote nor a space.
+    t = F.regexp_replace(t, r"'(?<=[^' ]')(?i:s|m|d|ll|re|ve)?(?= )", " $0")
+    t = F.regexp_replace(t, r"(?i)n(?<=[^' ]n)'t(?= )", " $0")
     t = F.regexp_replace(t, r"(?i)(?<= )(can)(not)(?= )", "$1 $2")
     t = F.lower(normalize_ws(t))
     return F.regexp_replace(t, r"< (/?(?:sec|s|t)) >", "<$1>")
