@@ -498,10 +498,16 @@ def examples_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_pairs(expected: DataFrame, read: DataFrame) -> DataFrame:
-    """(split, records, missing, extra): multiset differences of (article, abstract) pairs."""
-    keys = ["split", "article", "abstract"]
-    e = expected.groupBy(*keys).agg(F.count(F.lit(1)).alias("_e"))
-    r = read.groupBy(*keys).agg(F.count(F.lit(1)).alias("_r"))
+    """(split, records, missing, extra): multiset differences of (article, abstract) pairs.
+
+    Pairs are compared by SHA-256 digests of both texts, so the shuffles carry fixed-size keys
+    rather than whole articles."""
+    def digest(df: DataFrame) -> DataFrame:
+        return df.select("split", F.sha2(F.col("article"), 256).alias("_a"),
+                         F.sha2(F.col("abstract"), 256).alias("_b"))
+    keys = ["split", "_a", "_b"]
+    e = digest(expected).groupBy(*keys).agg(F.count(F.lit(1)).alias("_e"))
+    r = digest(read).groupBy(*keys).agg(F.count(F.lit(1)).alias("_r"))
     j = e.join(r, keys, "full_outer").fillna(0, ["_e", "_r"])
     return j.groupBy("split").agg(
         F.sum("_r").cast("long").alias("records"),

@@ -8,6 +8,7 @@ from absforge.functions import text as tx
 from absforge.operators import extract as ex
 from absforge.operators.parse import parse_articles
 
+# A made-up article for the test.
 ARTICLE = b"""<article>
   <front><article-meta>
     <article-id pub-id-type="pmid">999</article-id>
@@ -48,6 +49,7 @@ def test_article_end_to_end(spark):
 
 
 def test_namespaces_doctype_and_failures(spark):
+    # Broken and variant documents below are made up for the test.
     namespaced = ARTICLE.replace(b"<article>", b'<article xmlns="http://example.org/ns">')
     doctype = b'<!DOCTYPE article PUBLIC "-//X//DTD//EN" "absent.dtd">\n' + ARTICLE
     truncated = ARTICLE[:-12]

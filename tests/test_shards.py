@@ -52,6 +52,7 @@ def test_writer_replaces_own_shards_only(spark):
                             "chunked/train/train-2.bin", "chunked/val/val-0.bin"}
     with open(os.path.join(out, "chunked/train/notes.txt"), "w") as fh:
         fh.write("kept")
+    # A made-up partial file, as a stopped run would leave it.
     with open(os.path.join(out, "chunked/train/.train-7.bin.tmp"), "wb") as fh:
         fh.write(b"\x01")
     sh.write_shards(df.where(F.col("shard") == 1), out)
