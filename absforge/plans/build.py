@@ -133,8 +133,8 @@ def build_dataset_from_manifest(manifest: DataFrame, files: DataFrame, out: str,
     """The build over the files a manifest names (a repeated line contributes its file again)."""
     named = (corpus.read_manifest_files(manifest, files).where(F.col("content").isNotNull())
              .select("path", "content", "line_no"))
-    articles = extract_articles(named, abbreviations)
-    # The parser keeps only (path, content); bring back the manifest line to keep repeats apart.
+    # Parse each named file once, then give every manifest line naming it its own row.
+    articles = extract_articles(named.dropDuplicates(["path"]), abbreviations)
     keyed = articles.join(named.select("path", "line_no"), "path")
     processed = tokenize_articles(keyed, abbreviations)
     return build_from_articles(processed, out, num_shards, cap, key=("path", "line_no"))

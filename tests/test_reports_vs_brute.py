@@ -339,3 +339,19 @@ def test_approximations(spark, corpus):
             assert distinct[split] == exact
         else:
             assert abs(distinct[split] - exact) <= 0.05 * exact
+
+
+def test_build_from_manifest_counts_each_line(spark, corpus):
+    by_path = {r["path"]: r for r in corpus.files}
+    want = Counter()
+    for line in table(corpus.folder, "manifest"):
+        p = line["path"]
+        p = p[:-1] if p.endswith("\r") else p
+        p = p[2:] if p.startswith("./") else p
+        if p not in by_path:
+            continue
+        e = brute.extract(by_path[p]["content"], corpus.abbrevs)
+        if e["pmc_id"] is not None and e["abstract"] is not None and e["full_text"] is not None:
+            want[brute.split_of(e["pmc_id"])] += 1
+    got = {r.split: r.articles for r in jobs.build_dataset_from_manifest(spark, corpus.folder).collect()}
+    assert got == dict(want)
