@@ -36,8 +36,15 @@ def files_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.spread(corpus.read_corpus_table(spark, data_dir))
 
 
+_ABBREVIATIONS: dict[tuple[str, str], list[str]] = {}
+
+
 def abbreviations_of(spark: SparkSession, data_dir: str) -> list[str]:
-    return corpus.abbreviations(spark, data_dir)
+    """The abbreviation list of a folder, read once per application."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _ABBREVIATIONS:
+        _ABBREVIATIONS[key] = corpus.abbreviations(spark, data_dir)
+    return _ABBREVIATIONS[key]
 
 
 def parsed_of(spark: SparkSession, data_dir: str) -> DataFrame:
