@@ -131,11 +131,12 @@ def build_dataset_from_manifest(manifest: DataFrame, files: DataFrame, out: str,
                                 abbreviations: Sequence[str], num_shards: int = DEFAULT_SHARDS,
                                 cap: int = vc.DEFAULT_CAP) -> DataFrame:
     """The build over the files a manifest names (a repeated line contributes its file again)."""
-    named = (corpus.read_manifest_files(manifest, files).where(F.col("content").isNotNull())
-             .select("path", "content", "line_no"))
-    # Parse each named file once, then give every manifest line naming it its own row.
-    articles = extract_articles(named.dropDuplicates(["path"]), abbreviations)
-    keyed = articles.join(named.select("path", "line_no"), "path")
+    lines = manifest.select("line_no", corpus.normalize_manifest_line(F.col("path")).alias("path"))
+    # Parse each named file once (a semi join on the distinct named paths, so file content is
+    # never copied per line), then give every manifest line naming it its own row.
+    named = files.join(lines.select("path").distinct(), "path", "left_semi")
+    articles = extract_articles(named, abbreviations)
+    keyed = articles.join(lines, "path")
     processed = tokenize_articles(keyed, abbreviations)
     return build_from_articles(processed, out, num_shards, cap, key=("path", "line_no"))
 
