@@ -1,15 +1,24 @@
 """Merge batches of article files into a stored table keyed by pmc id, with training token counts
 kept current.
 
-The store is a folder of versions ``v000001``, ``v000002``, ... Each version holds the whole
-article table (``articles/``) and the training token counts (``counts/``) and becomes visible only
-when its ``_COMMITTED`` marker is written, so a merge stopped half-way leaves the previous version
-in force and a rerun simply writes the version again.
+Layout: two Parquet tables partitioned by ``bucket`` (a hash of pmc_id) and ``v`` (the merge
+that wrote the partition), plus one commit marker per merge::
+
+    <store>/articles/bucket=<b>/v=<n>/   pmc_id, path, modification_time, abstract, full_text, ...
+    <store>/counts/bucket=<b>/v=<n>/     token, freq      (training tokens of that bucket)
+    <store>/_commits/v<n>                written last: merge n is visible
+
+A merge rewrites only the buckets its batch touches, as new ``v`` partitions (dynamic partition
+overwrite, so a rerun of a stopped merge replaces its own half-written partitions). Readers take,
+per bucket, the partition of the latest committed merge: a table of at most ``buckets`` rows,
+broadcast, which also prunes the scan to those partitions. Cost therefore grows with the batch,
+not with the stored table.
 
 For each pmc id the stored row is the complete article with the greatest (modification_time,
 path): a max over a struct, which is order-independent and idempotent, so batches may arrive in
 any grouping and order and replaying one changes nothing. Token counts are updated from the rows
-that enter and leave the table, never recounted from scratch.
+that enter and leave the table: the new version's tokens are added, the replaced version's
+subtracted.
 """
 
 from __future__ import annotations
@@ -23,77 +32,104 @@ from pyspark.sql import functions as F
 
 from absforge.operators import splits as sp
 from absforge.operators import vocab as vc
-from absforge.plans.build import process_articles
+from absforge.plans.build import materialize, process_articles
 from absforge.sources.shards import _filesystem
 
-_VERSION = re.compile(r"^v(\d{6})$")
+DEFAULT_BUCKETS = 1024
 ARTICLE_COLUMNS = ["pmc_id", "path", "modification_time", "abstract", "full_text",
                    "processed_abstract", "processed_full_text"]
 _KEY = ["pmc_id", "path", "modification_time"]
+_COMMIT = re.compile(r"^v(\d{6})$")
 
 
-def latest_version(store: str) -> int:
-    """Highest committed version of the store, 0 if none."""
-    fs, root = _filesystem(store)
+def committed_versions(store: str) -> list[int]:
+    """Merges whose commit marker exists, ascending."""
+    fs, root = _filesystem(f"{store.rstrip('/')}/_commits")
     infos = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
-    best = 0
-    for info in infos:
-        m = _VERSION.match(info.base_name)
-        if m and fs.get_file_info(f"{info.path}/_COMMITTED").type == pafs.FileType.File:
-            best = max(best, int(m.group(1)))
-    return best
+    return sorted(int(m.group(1)) for i in infos if (m := _COMMIT.match(i.base_name)))
+
+
+def _exists(store: str, table: str) -> bool:
+    fs, path = _filesystem(f"{store.rstrip('/')}/{table}")
+    return fs.get_file_info(path).type == pafs.FileType.Directory
 
 
-def _version_path(store: str, version: int) -> str:
-    return f"{store.rstrip('/')}/v{version:06d}"
+def _current(spark: SparkSession, store: str, table: str, versions: list[int]) -> DataFrame | None:
+    """Rows of the latest committed partition of every bucket (with their bucket column)."""
+    if not versions or not _exists(store, table):
+        return None
+    stored = spark.read.parquet(f"{store.rstrip('/')}/{table}")
+    latest = (stored.select("bucket", "v").where(F.col("v").isin(versions)).distinct()
+              .groupBy("bucket").agg(F.max("v").alias("v")))
+    return stored.join(F.broadcast(latest), ["bucket", "v"]).drop("v")
 
 
 def read_articles(spark: SparkSession, store: str) -> DataFrame | None:
-    v = latest_version(store)
-    return spark.read.parquet(f"{_version_path(store, v)}/articles") if v else None
+    current = _current(spark, store, "articles", committed_versions(store))
+    return None if current is None else current.drop("bucket")
 
 
 def read_counts(spark: SparkSession, store: str) -> DataFrame | None:
-    v = latest_version(store)
-    return spark.read.parquet(f"{_version_path(store, v)}/counts") if v else None
+    """(token, freq) over all buckets."""
+    current = _current(spark, store, "counts", committed_versions(store))
+    if current is None:
+        return None
+    return current.groupBy("token").agg(F.sum("freq").cast("long").alias("freq"))
 
 
 def _train_tokens(rows: DataFrame, sign: int) -> DataFrame:
     train = rows.where(sp.split_of(F.col("pmc_id")) == "train")
-    return vc.article_tokens(train).select("token", F.lit(sign).cast("long").alias("freq"))
+    return (vc.article_tokens(train, "bucket")
+            .select("bucket", "token", F.lit(sign).cast("long").alias("freq")))
+
+
+def _write(df: DataFrame, store: str, table: str, version: int) -> None:
+    (df.withColumn("v", F.lit(version)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "v").parquet(f"{store.rstrip('/')}/{table}"))
 
 
 def merge_batch(spark: SparkSession, store: str, batch_files: DataFrame,
-                abbreviations: Sequence[str]) -> int:
+                abbreviations: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> int:
     """Merge one batch of files (path, modification_time, content, ...) into the store;
-    returns the new version number."""
+    returns the number of the committed merge."""
+    versions = committed_versions(store)
+    version = (versions[-1] if versions else 0) + 1
     processed = process_articles(batch_files, abbreviations)
-    incoming = processed.join(batch_files.select("path", "modification_time"), "path") \
+    # The parsed batch feeds the merge three times; parse it once.
+    incoming = materialize(
+        processed.join(batch_files.select("path", "modification_time"), "path")
         .select(*ARTICLE_COLUMNS)
-    current = latest_version(store)
-    old = read_articles(spark, store)
-    old_counts = read_counts(spark, store)
-
-    union = incoming if old is None else old.select(*ARTICLE_COLUMNS).unionByName(incoming)
-    best = F.max(F.struct(*[F.col(c) for c in ARTICLE_COLUMNS[2:3] + ARTICLE_COLUMNS[1:2]
-                            + ARTICLE_COLUMNS[3:]])).alias("_w")
-    winners = union.groupBy("pmc_id").agg(best).select("pmc_id", "_w.*").select(*ARTICLE_COLUMNS)
+        .withColumn("bucket", F.pmod(F.xxhash64("pmc_id"), F.lit(buckets)).cast("int")))
+    touched = incoming.select("bucket").distinct()
+
+    old = _current(spark, store, "articles", versions)
+    old = None if old is None else old.join(touched, "bucket", "left_semi")
+    union = incoming if old is None else old.select("bucket", *ARTICLE_COLUMNS).unionByName(incoming)
+    order = ["modification_time", "path", "abstract", "full_text", "processed_abstract",
+             "processed_full_text"]
+    # Materialized once: both tables derive from it, and neither write then reads its own path.
+    winners = materialize(union.groupBy("bucket", "pmc_id").agg(F.max(F.struct(*order)).alias("_w"))
+                          .select("bucket", "pmc_id", "_w.*"))
 
     if old is None:
         delta = _train_tokens(winners, 1)
-        merged_counts = delta
     else:
         added = winners.join(old.select(*_KEY), _KEY, "left_anti")
         removed = old.join(winners.select(*_KEY), _KEY, "left_anti")
         delta = _train_tokens(added, 1).unionByName(_train_tokens(removed, -1))
-        merged_counts = old_counts.unionByName(delta) if old_counts is not None else delta
-    counts = (merged_counts.groupBy("token").agg(F.sum("freq").cast("long").alias("freq"))
-              .where(F.col("freq") > 0))
-
-    target = _version_path(store, current + 1)
-    winners.write.mode("overwrite").parquet(f"{target}/articles")
-    counts.write.mode("overwrite").parquet(f"{target}/counts")
-    fs, path = _filesystem(f"{target}/_COMMITTED")
-    with fs.open_output_stream(path):
+    old_counts = _current(spark, store, "counts", versions)
+    if old_counts is not None:
+        delta = old_counts.join(touched, "bucket", "left_semi").unionByName(delta)
+    # A bucket never loses its training rows (a pmc id keeps its split), so a touched bucket
+    # with counts before still has counts after and its new partition supersedes the old one.
+    counts = materialize(delta.groupBy("bucket", "token")
+                         .agg(F.sum("freq").cast("long").alias("freq")).where(F.col("freq") > 0))
+
+    _write(winners.select("bucket", *ARTICLE_COLUMNS), store, "articles", version)
+    _write(counts, store, "counts", version)
+    fs, marker = _filesystem(f"{store.rstrip('/')}/_commits/v{version:06d}")
+    fs.create_dir(marker.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(marker):
         pass
-    return current + 1
+    return version
