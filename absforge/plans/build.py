@@ -101,10 +101,36 @@ def write_examples(dataset: DataFrame, out: str, num_shards: int = DEFAULT_SHARD
     sh.write_shards(shard_rows(dataset, num_shards, key), out)
 
 
-def write_dataset_table(dataset: DataFrame, table_path: str) -> None:
-    """Processed articles partitioned by split, replacing the table as a whole."""
+DATASET_POINTER = "_current"
+
+
+def write_dataset_table(dataset: DataFrame, table_path: str) -> str:
+    """Processed articles partitioned by split, replacing the table as a whole.
+
+    Each write goes to a new version folder; when it has fully committed, the small pointer file
+    ``_current`` is replaced by an atomic rename, so readers of :func:`read_dataset_table` see the
+    old rows or the new rows, never a mix. Earlier versions stay for readers still on them.
+    Returns the version folder name.
+    """
+    version = f"v-{uuid.uuid4().hex}"
+    root = table_path.rstrip("/")
     (dataset.select("path", "pmc_id", "split", "processed_abstract", "processed_full_text")
-     .write.mode("overwrite").partitionBy("split").parquet(table_path))
+     .write.partitionBy("split").parquet(f"{root}/{version}"))
+    fs, pointer = _fs(f"{root}/{DATASET_POINTER}")
+    staged = f"{pointer}.{uuid.uuid4().hex}.tmp"
+    with fs.open_output_stream(staged) as out:
+        out.write(version.encode("utf-8"))
+    fs.move(staged, pointer)
+    return version
+
+
+def read_dataset_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current version of a table written by :func:`write_dataset_table`."""
+    root = table_path.rstrip("/")
+    fs, pointer = _fs(f"{root}/{DATASET_POINTER}")
+    with fs.open_input_stream(pointer) as src:
+        version = src.read().decode("utf-8").strip()
+    return spark.read.parquet(f"{root}/{version}")
 
 
 def build_from_articles(processed: DataFrame, out: str, num_shards: int = DEFAULT_SHARDS,

@@ -462,8 +462,8 @@ def write_dataset_table(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = dataset_of(spark, data_dir)
     bd.write_dataset_table(dataset, out)
     bd.write_dataset_table(dataset, out)
-    return spark.read.parquet(out).select("path", "pmc_id", "split", "processed_abstract",
-                                          "processed_full_text")
+    return bd.read_dataset_table(spark, out).select("path", "pmc_id", "split",
+                                                    "processed_abstract", "processed_full_text")
 
 
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
