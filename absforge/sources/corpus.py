@@ -44,11 +44,18 @@ def read_corpus_dir(spark: SparkSession, root: str) -> DataFrame:
     Spark's file sources skip names starting with '.' or '_'; use a manifest for those.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root))
-    prefix = files.select(F.lit(spark._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath()))
-    root_path = prefix.first()[0].rstrip("/") + "/"
-    rel = F.substring_index(F.col("path"), root_path, -1)
-    return files.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"),
-                        "length", "content")
+    return files.select(relative_path(spark, root).alias("path"),
+                        F.col("modificationTime").alias("modification_time"), "length", "content")
+
+
+def relative_path(spark: SparkSession, root: str, path: str = "path") -> Column:
+    """A file source's fully qualified ``path`` made relative to ``root``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    qualified = fs.makeQualified(hadoop_path).toString().rstrip("/") + "/"
+    return F.when(F.col(path).startswith(qualified),
+                  F.expr(f"substring({path}, {len(qualified) + 1})")).otherwise(F.col(path))
 
 
 def is_article_name(path: Column) -> Column:

@@ -44,8 +44,7 @@ def file_stream(spark: SparkSession, root: str, max_files_per_trigger: int | Non
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(root)
-    prefix = root.rstrip("/") + "/"
-    return stream.select(F.substring_index(F.col("path"), prefix, -1).alias("path"),
+    return stream.select(corpus.relative_path(spark, root).alias("path"),
                          F.col("modificationTime").alias("modification_time"),
                          "length", "content")
 
