@@ -23,6 +23,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from absforge.session import ship_package
+
 FRAGMENT = pa.struct([("kind", pa.string()), ("text", pa.string())])
 ID_ENTRY = pa.struct([("id_type", pa.string()), ("value", pa.string()),
                       ("in_sub_article", pa.bool_())])
@@ -156,4 +158,5 @@ def parse_articles(files: DataFrame) -> DataFrame:
 
     Only ``path`` and ``content`` cross into Python, so the scan below reads just those columns.
     """
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)

@@ -8,6 +8,7 @@ one gets a fresh temporary folder, which is only acceptable on a single machine.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -67,3 +68,24 @@ def local_path(uri: str) -> str:
 
 def makedirs(path: str) -> None:
     os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers (once per application).
+
+    Operators that run Python on executors (the XML parser, the shard codec, the shard writer)
+    call this, so jobs work without installing the package on every node.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import absforge
+    package_dir = os.path.dirname(os.path.abspath(absforge.__file__))
+    archive_dir = tempfile.mkdtemp(prefix="absforge-pyfiles-")
+    archive = shutil.make_archive(os.path.join(archive_dir, "absforge"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="absforge")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from absforge.functions import codec
+from absforge.session import ship_package
 
 RECORD_SCHEMA = "path string, record_idx long, article string, abstract string"
 _RECORD_ARROW = pa.schema([("path", pa.string()), ("record_idx", pa.int64()),
@@ -93,11 +94,13 @@ def _decode_batches(strict: bool):
 def decode_shards(files: DataFrame) -> DataFrame:
     """(path, record_idx, article, abstract) of every record; a cut or undecodable record
     fails the job with an error naming the file and the record's byte offset."""
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(_decode_batches(True), RECORD_SCHEMA)
 
 
 def decode_valid_shards(files: DataFrame) -> DataFrame:
     """Records of the files that validate; invalid files contribute nothing."""
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(_decode_batches(False), RECORD_SCHEMA)
 
 
@@ -121,11 +124,13 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def record_counts(files: DataFrame) -> DataFrame:
     """(path, _n): records per file from the length prefixes alone (payloads not decoded)."""
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(_count_batches, "path string, _n long")
 
 
 def validate_shards(files: DataFrame) -> DataFrame:
     """(path, records, valid, bad_offset) for every file whose name ends in '.bin'."""
+    ship_package(files.sparkSession)
     bins = files.where(F.col("path").endswith(".bin"))
     return bins.select("path", "content").mapInArrow(_check_batches, CHECK_SCHEMA)
 
@@ -279,6 +284,7 @@ class ShardDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    ship_package(spark)
     spark.dataSource.register(ShardDataSource)
 
 
