@@ -355,3 +355,38 @@ def test_build_from_manifest_counts_each_line(spark, corpus):
             want[brute.split_of(e["pmc_id"])] += 1
     got = {r.split: r.articles for r in jobs.build_dataset_from_manifest(spark, corpus.folder).collect()}
     assert got == dict(want)
+
+
+def test_id_entries_and_flattened_sections(spark, corpus):
+    want_ids, want_sections = set(), set()
+    for path, e in corpus.fields.items():
+        if not e["well_formed"]:
+            continue
+        for pos, el in enumerate(e["ids"]):
+            texts = brute.direct_texts(el)
+            node, inside = el.parentNode, False
+            while node is not None and node.nodeType == node.ELEMENT_NODE:
+                inside = inside or brute.local(node) == "sub-article"
+                node = node.parentNode
+            want_ids.add((path, pos, el.getAttribute("pub-id-type") if el.hasAttribute("pub-id-type")
+                          else None, texts[0] if texts else None, inside))
+    for row in corpus.files:
+        path = row["path"]
+        if path not in corpus.fields or not corpus.fields[path]["well_formed"]:
+            continue
+        from xml.dom import minidom
+        doc = minidom.parseString(row["content"])
+        elements = list(brute.preorder(doc.documentElement))
+        for part in ("abstract", "body"):
+            el = next((x for x in elements if brute.local(x) == part), None)
+            if el is not None:
+                for i, s in enumerate(brute.section_nodes(el)):
+                    want_sections.add((path, part, i, brute.section_text(s)))
+    got_ids = {(r.path, r.position, r.id_type, r.value, r.in_sub_article)
+               for r in jobs.article_id_entries(spark, corpus.folder).collect()}
+    assert got_ids == want_ids
+    got_sections = {(r.path, r.part, r.section_idx, r.text)
+                    for r in jobs.flatten_sections(spark, corpus.folder).collect()}
+    assert got_sections == want_sections
+    got_pmc = {r.path: r.pmc_id for r in jobs.extract_article_id(spark, corpus.folder).collect()}
+    assert got_pmc == {p: e["pmc_id"] for p, e in corpus.fields.items()}
