@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Any Unicode white-space character, the same set as Python's str.isspace().
 WS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 NOT_WS = r"[^\t-\r\x1c-\x1f\x85\p{Z}]"
+# The same set spelled out, for the trim functions (which take a set of characters).
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+            + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
 
 # Marks a sentence boundary inside a string. XML 1.0 text cannot contain U+0001.
 BREAK = "\u0001"
@@ -47,7 +50,7 @@ def collapse_ws(col: Column) -> Column:
 
 def rstrip_ws(col: Column) -> Column:
     """Remove trailing Unicode white space."""
-    return F.regexp_replace(col, WS + "+$", "")
+    return F.rtrim(col, F.lit(WS_CHARS))
 
 
 def count_words(col: Column) -> Column:

@@ -44,19 +44,24 @@ def _render_fragment(frag: Column) -> Column:
                   ).otherwise(text)
 
 
-def section_texts(parts: Column) -> Column:
-    """One string per section: kept fragments (trailing space stripped, longer than one
+def _section_text(frags: Column) -> Column:
+    """One section's string: kept fragments (trailing white space stripped, longer than one
     character) with brackets trimmed and titles marked, joined by single spaces."""
-    def one_section(frags: Column) -> Column:
-        stripped = F.transform(frags, lambda f: F.struct(
-            f["kind"].alias("kind"), tx.rstrip_ws(f["text"]).alias("text")))
-        kept = F.filter(stripped, lambda f: F.length(f["text"]) > 1)
-        return F.array_join(F.transform(kept, _render_fragment), " ")
-    return F.transform(parts, one_section)
+    stripped = F.transform(frags, lambda f: F.struct(
+        f["kind"].alias("kind"), tx.rstrip_ws(f["text"]).alias("text")))
+    kept = F.filter(stripped, lambda f: F.length(f["text"]) > 1)
+    return F.array_join(F.transform(kept, _render_fragment), " ")
+
+
+def section_texts(parts: Column) -> Column:
+    """One string per section (child node), in order."""
+    return F.transform(parts, _section_text)
 
 
-def _indexed(texts: Column) -> Column:
-    return F.transform(texts, lambda t, i: F.struct(i.alias("section_idx"), t.alias("text")))
+def _normalized_sections(parts: Column) -> Column:
+    """array<struct<section_idx, text>> with each section's text white-space normalized."""
+    return F.transform(parts, lambda frags, i: F.struct(
+        i.alias("section_idx"), tx.normalize_ws(_section_text(frags)).alias("text")))
 
 
 def abstract_sections(abstract_parts: Column, abstract_children: Column) -> Column:
@@ -65,19 +70,21 @@ def abstract_sections(abstract_parts: Column, abstract_children: Column) -> Colu
     Abstracts with fewer than two child nodes keep nothing; the rest keep sections whose
     normalized text has at least 4 characters.
     """
-    normalized = F.transform(_indexed(section_texts(abstract_parts)), lambda s: F.struct(
-        s["section_idx"].alias("section_idx"), tx.normalize_ws(s["text"]).alias("text")))
-    kept = F.filter(normalized, lambda s: F.length(s["text"]) >= 4)
+    kept = F.filter(_normalized_sections(abstract_parts), lambda s: F.length(s["text"]) >= 4)
     return F.when(abstract_children >= 2, kept).when(
         abstract_children.isNotNull(), F.array().cast(SECTIONS_TYPE))
 
 
 def body_sections(body_parts: Column) -> Column:
     """Kept body sections (more than five words) as array<struct<section_idx, text>>,
-    with white space normalized; null without a body."""
-    kept = F.filter(_indexed(section_texts(body_parts)), lambda s: tx.count_words(s["text"]) > 5)
-    return F.transform(kept, lambda s: F.struct(
-        s["section_idx"].alias("section_idx"), tx.normalize_ws(s["text"]).alias("text")))
+    with white space normalized; null without a body.
+
+    Normalizing keeps every word and leaves single spaces between them, so more than five
+    words means at least five spaces.
+    """
+    def spaces(t: Column) -> Column:
+        return F.length(t) - F.length(F.replace(t, F.lit(" "), F.lit("")))
+    return F.filter(_normalized_sections(body_parts), lambda s: spaces(s["text"]) >= 5)
 
 
 def render_abstract(sections: Column, abbreviations: Sequence[str]) -> Column:
@@ -96,8 +103,9 @@ def render_full_text(sections: Column) -> Column:
     '.' or ','; null if shorter than 10 characters or without a body."""
     rendered = F.array_join(F.transform(sections, lambda s: F.concat(
         F.lit(tx.SEC_START + " "), s["text"], F.lit(" " + tx.SEC_END))), " ")
-    text = F.regexp_replace(tx.collapse_ws(rendered), "^ ", "")
-    text = F.regexp_replace(text, " ([.,])", "$1")
+    # Kept section texts are already single-spaced and trimmed and every render starts with
+    # '<sec>', so the joined string has no white-space run to collapse and no leading space.
+    text = F.replace(F.replace(rendered, F.lit(" ."), F.lit(".")), F.lit(" ,"), F.lit(","))
     return F.when(F.length(text) >= 10, text)
 
 
