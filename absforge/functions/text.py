@@ -37,15 +37,20 @@ VOCAB_DROPPED_MARKERS = (SENT_START, SENT_END, SEC_START, SEC_END)
 MAX_ABBREVIATIONS = 10_000
 
 
+# A white-space run that is not already a single ' ': two or more characters, or one other
+# white-space character. Lone spaces, by far the most common case, are left untouched.
+_WS_TO_COLLAPSE = WS + "{2,}|" + WS[:-1] + "&&[^ ]]"
+
+
 def normalize_ws(col: Column) -> Column:
     """Replace every run of Unicode white space with one space and trim the ends."""
     # After collapsing, the only white space left is ' ', which is what trim removes.
-    return F.trim(F.regexp_replace(col, WS + "+", " "))
+    return F.trim(collapse_ws(col))
 
 
 def collapse_ws(col: Column) -> Column:
     """Replace every run of Unicode white space with one space, without trimming."""
-    return F.regexp_replace(col, WS + "+", " ")
+    return F.regexp_replace(col, _WS_TO_COLLAPSE, " ")
 
 
 def rstrip_ws(col: Column) -> Column:
@@ -58,25 +63,14 @@ def count_words(col: Column) -> Column:
     return F.regexp_count(col, F.lit(NOT_WS + "+"))
 
 
-def _quote_regex(literal: str) -> str:
-    """Escape a literal for a Java regular expression (ASCII punctuation only needs it)."""
-    return "".join("\\" + ch if (ch.isascii() and not ch.isalnum()) else ch for ch in literal)
-
-
-def abbreviation_pattern(abbreviations: Sequence[str]) -> str:
-    """Regex matching a whole word that must not end a sentence, followed by a break mark.
-
-    The word is taken without leading '(', '[' or '"' and without its closing '"', ')' or ']'.
-    It is exempt when it is in the list (exact, case-sensitive) or is one letter plus '.'.
-    """
-    abbrevs = sorted({a for a in abbreviations if a}, key=lambda a: (-len(a), a))
+def _exempt_word(piece: Column, abbreviations: Sequence[str]) -> Column:
+    """True when the word ending ``piece`` (a candidate sentence) must not end a sentence."""
+    abbrevs = sorted({a for a in abbreviations if a})
     if len(abbrevs) > MAX_ABBREVIATIONS:
         raise ValueError(f"abbreviation list too long ({len(abbrevs)} > {MAX_ABBREVIATIONS})")
-    alternatives = [_quote_regex(a) for a in abbrevs] + [r"\p{L}\."]
-    # Start only at a word start, and only if the word runs up to a break mark: the
-    # alternatives are then tried on the few words that end a candidate sentence.
-    return (r"(?<![^ " + BREAK + r"])(?=[^ " + BREAK + r"]*" + BREAK + r")"
-            r"([(\[\"]*)(" + "|".join(alternatives) + r")([\")\]]*)" + BREAK)
+    word = F.ltrim(F.rtrim(F.substring_index(piece, " ", -1), F.lit('")]')), F.lit('(["'))
+    listed = (word.isin(*abbrevs) & word.endswith(".")) if abbrevs else F.lit(False)
+    return listed | word.rlike(r"^\p{L}\.$")
 
 
 def mark_sentence_breaks(text: Column, abbreviations: Sequence[str]) -> Column:
@@ -84,11 +78,16 @@ def mark_sentence_breaks(text: Column, abbreviations: Sequence[str]) -> Column:
 
     A boundary is a single space with '.', '!' or '?' (then any run of '"', ')' or ']') before it
     and an uppercase letter, a decimal digit, '"', '(', '[' or '<' after it, except after an
-    abbreviation or an initial.
+    abbreviation or an initial. Candidates are marked with one regular expression; the exception
+    then looks only at the last word before each candidate (a hash lookup), and exempt
+    candidates turn back into spaces.
     """
-    candidates = F.regexp_replace(
-        text, r"([.!?][\")\]]*) (?=[\p{Lu}\p{Nd}\"(\[<])", "$1" + BREAK)
-    return F.regexp_replace(candidates, abbreviation_pattern(abbreviations), "$1$2$3 ")
+    candidates = F.split(F.regexp_replace(
+        text, r"([.!?][\")\]]*) (?=[\p{Lu}\p{Nd}\"(\[<])", "$1" + BREAK), BREAK)
+    glued = F.transform(candidates, lambda piece: F.concat(
+        piece, F.when(_exempt_word(piece, abbreviations), F.lit(" ")).otherwise(F.lit(BREAK))))
+    # Every piece got a separator; the last one's is dropped (text never ends in a space).
+    return F.rtrim(F.array_join(glued, ""), F.lit(" " + BREAK))
 
 
 def split_sentences(text: Column, abbreviations: Sequence[str]) -> Column:
@@ -96,31 +95,36 @@ def split_sentences(text: Column, abbreviations: Sequence[str]) -> Column:
     return F.split(mark_sentence_breaks(text, abbreviations), BREAK)
 
 
-def tokenize(text: Column, abbreviations: Sequence[str]) -> Column:
+def tokenize(text: Column, abbreviations: Sequence[str], normalized: bool = False) -> Column:
     """Word-tokenize and lowercase text; tokens joined by single spaces. Null gives null.
 
     Splits off ; @ # $ % & ? ! brackets, '...', '--', ',' and ':' unless a digit follows, a period
     at the end of the text or at a sentence boundary, ASCII double quotes (`` at a word start,
     '' elsewhere) and the clitics n't 's 'm 'd 'll 're 've and a word-final apostrophe; 'cannot'
     becomes 'can not'. The six structure markers come back whole.
+
+    ``normalized=True`` skips the initial white-space normalization for text that is already
+    single-spaced and trimmed (the extracted abstract and full text are).
     """
-    t = normalize_ws(text)
+    t = text if normalized else normalize_ws(text)
     t = mark_sentence_breaks(t, abbreviations)
     t = F.replace(t, F.lit("..."), F.lit(_ELLIPSIS))
     # Periods that end a sentence or the text, keeping any closing quote or bracket after them.
     t = F.regexp_replace(t, r"\.([\")\]]*)(" + BREAK + "|$)", " .$1$2")
     t = F.replace(t, F.lit(BREAK), F.lit(" "))
     # Double quotes: opening at the start, after a space or after an opening bracket.
-    t = F.regexp_replace(t, r"(^|[ (\[{<])\"", "$1 `` ")
+    t = F.regexp_replace(t, r"\"(?<=(?:^|[ (\[{<])\")", " `` ")
     t = F.replace(t, F.lit('"'), F.lit(" '' "))
     t = F.replace(t, F.lit(_ELLIPSIS), F.lit(" ... "))
     t = F.regexp_replace(t, r"--|[;@#$%&?!()\[\]{}<>]|[,:](?!\p{Nd})", " $0 ")
-    t = F.concat(F.lit(" "), t, F.lit(" "))
-    # Clitics at a word end, after a character that is neither a quote nor a space.
-    t = F.regexp_replace(t, r"'(?<=[^' ]')(?i:s|m|d|ll|re|ve)?(?= )", " $0")
-    t = F.regexp_replace(t, r"(?i)n(?<=[^' ]n)'t(?= )", " $0")
-    t = F.regexp_replace(t, r"(?i)(?<= )(can)(not)(?= )", "$1 $2")
-    t = F.lower(normalize_ws(t))
+    t = F.lower(F.concat(F.lit(" "), t, F.lit(" ")))
+    # Clitics at a word end, after a character that is neither a quote nor a space. The text is
+    # lowercase from here on, so the patterns can start with literals.
+    t = F.regexp_replace(t, r"'(?<=[^' ]')(?:s|m|d|ll|re|ve)?(?= )", " $0")
+    t = F.regexp_replace(t, r"n't(?<=[^' ]n't)(?= )", " $0")
+    t = F.regexp_replace(t, r"cannot(?<= cannot)(?= )", "can not")
+    # Only plain spaces are left to collapse: other white space was normalized at the start.
+    t = F.trim(F.regexp_replace(t, " {2,}", " "))
     return F.regexp_replace(t, r"< (/?(?:sec|s|t)) >", "<$1>")
 
 

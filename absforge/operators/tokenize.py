@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from absforge.functions import text as tx
 
 
-def tokenize_articles(articles: DataFrame, abbreviations: Sequence[str]) -> DataFrame:
+def tokenize_articles(articles: DataFrame, abbreviations: Sequence[str],
+                      normalized: bool = True) -> DataFrame:
     """Add processed_abstract and processed_full_text: lowercased word tokens with the six
-    structure markers kept whole. A JVM-only projection (no Python worker)."""
+    structure markers kept whole. A JVM-only projection (no Python worker).
+
+    Extracted abstracts and full texts are single-spaced already, so white space is not
+    normalized again unless ``normalized=False`` (for text from elsewhere).
+    """
     return articles.withColumns({
-        "processed_abstract": tx.tokenize(F.col("abstract"), abbreviations),
-        "processed_full_text": tx.tokenize(F.col("full_text"), abbreviations),
+        "processed_abstract": tx.tokenize(F.col("abstract"), abbreviations, normalized),
+        "processed_full_text": tx.tokenize(F.col("full_text"), abbreviations, normalized),
     })
 
 
