@@ -53,7 +53,7 @@ def _local(tag) -> str | None:
     """Element name without namespace; None for comments and processing instructions."""
     if not isinstance(tag, str):
         return None
-    return tag.rsplit("}", 1)[1] if tag.startswith("{") else tag
+    return tag[tag.index("}") + 1:] if tag[:1] == "{" else tag
 
 
 def _direct_text_nodes(el) -> list[str]:
@@ -113,22 +113,23 @@ def parse_document(data: bytes | None) -> dict:
 
     ids: list[dict] = []
     abstract = body = None
-    # Pre-order walk carrying "inside a sub-article".
-    stack: list[tuple[object, bool]] = [(root, False)]
-    while stack:
-        el, in_sub = stack.pop()
+    inside_sub: set[int] = set()
+    # Document order (pre-order) from the C iterator; a sub-article is met before its content.
+    for el in root.iter():
         name = _local(el.tag)
         if name is None:
             continue
         if name == "article-id":
             ids.append({"id_type": el.attrib.get("pub-id-type"), "value": _first_text(el),
-                        "in_sub_article": in_sub})
-        elif name == "abstract" and abstract is None:
-            abstract = el
-        elif name == "body" and body is None:
-            body = el
-        child_sub = in_sub or name == "sub-article"
-        stack.extend((child, child_sub) for child in reversed(el))
+                        "in_sub_article": id(el) in inside_sub})
+        elif name == "abstract":
+            if abstract is None:
+                abstract = el
+        elif name == "body":
+            if body is None:
+                body = el
+        elif name == "sub-article":
+            inside_sub.update(id(x) for x in el.iter())
 
     row["well_formed"] = True
     row["ids"] = ids
