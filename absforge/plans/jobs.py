@@ -492,9 +492,8 @@ def examples_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     abbrevs = abbreviations_of(spark, data_dir)
     bd.build_dataset(files, out, abbrevs)
     written = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "*.bin").load(f"{out}/chunked"))
-    written = written.select(F.substring_index("path", out.rstrip("/") + "/", -1).alias("path"),
-                             "content")
+               .option("pathGlobFilter", "*.bin").load(f"{out}/chunked")
+               .select(corpus.relative_path(spark, out).alias("path"), "content"))
     parts = [sh.read_examples(written, f"chunked/{s}/*.bin").withColumn("split", F.lit(s))
              for s in sp.SPLITS]
     read = parts[0].unionByName(parts[1]).unionByName(parts[2])
