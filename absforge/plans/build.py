@@ -37,7 +37,7 @@ DEFAULT_SHARDS = 1000
 
 
 def _fs(uri: str):
-    return sh._filesystem(uri)
+    return sh.filesystem(uri)
 
 
 def process_articles(files: DataFrame, abbreviations: Sequence[str]) -> DataFrame:

@@ -183,7 +183,8 @@ class ShardFiles(WriterCommitMessage):
     files: list = field(default_factory=list)
 
 
-def _filesystem(uri: str):
+def filesystem(uri: str):
+    """(pyarrow file system, path) for a local path, a file: URI or any URI pyarrow supports."""
     import pyarrow.fs as pafs
     if "://" not in uri and uri.startswith("file:"):
         uri = "file://" + uri[len("file:"):]
@@ -199,11 +200,8 @@ class ShardWriter(DataSourceArrowWriter):
         self.splits = splits
         self.overwrite = overwrite
 
-    def _staging(self) -> str:
-        return f"{self.root}/_staging-{self.run_id}"
-
     def write(self, iterator: Iterator[pa.RecordBatch]) -> ShardFiles:
-        fs, root = _filesystem(self.root)
+        fs, root = filesystem(self.root)
         staging = f"{root}/_staging-{self.run_id}"
         attempt = uuid.uuid4().hex[:12]
         done, current, out, count, size = [], None, None, 0, 0
@@ -234,7 +232,7 @@ class ShardWriter(DataSourceArrowWriter):
 
     def commit(self, messages: list[ShardFiles]) -> None:
         import pyarrow.fs as pafs
-        fs, root = _filesystem(self.root)
+        fs, root = filesystem(self.root)
         staging = f"{root}/_staging-{self.run_id}"
         finals = {}
         for msg in messages:
@@ -261,7 +259,7 @@ class ShardWriter(DataSourceArrowWriter):
 
     def abort(self, messages: list[ShardFiles]) -> None:
         import pyarrow.fs as pafs
-        fs, root = _filesystem(self.root)
+        fs, root = filesystem(self.root)
         staging = f"{root}/_staging-{self.run_id}"
         if fs.get_file_info(staging).type != pafs.FileType.NotFound:
             fs.delete_dir(staging)

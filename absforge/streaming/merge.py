@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from absforge.operators import splits as sp
 from absforge.operators import vocab as vc
 from absforge.plans.build import materialize, process_articles
-from absforge.sources.shards import _filesystem
+from absforge.sources.shards import filesystem
 
 DEFAULT_BUCKETS = 1024
 ARTICLE_COLUMNS = ["pmc_id", "path", "modification_time", "abstract", "full_text",
@@ -44,13 +44,13 @@ _COMMIT = re.compile(r"^v(\d{6})$")
 
 def committed_versions(store: str) -> list[int]:
     """Merges whose commit marker exists, ascending."""
-    fs, root = _filesystem(f"{store.rstrip('/')}/_commits")
+    fs, root = filesystem(f"{store.rstrip('/')}/_commits")
     infos = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
     return sorted(int(m.group(1)) for i in infos if (m := _COMMIT.match(i.base_name)))
 
 
 def _exists(store: str, table: str) -> bool:
-    fs, path = _filesystem(f"{store.rstrip('/')}/{table}")
+    fs, path = filesystem(f"{store.rstrip('/')}/{table}")
     return fs.get_file_info(path).type == pafs.FileType.Directory
 
 
@@ -128,7 +128,7 @@ def merge_batch(spark: SparkSession, store: str, batch_files: DataFrame,
 
     _write(winners.select("bucket", *ARTICLE_COLUMNS), store, "articles", version)
     _write(counts, store, "counts", version)
-    fs, marker = _filesystem(f"{store.rstrip('/')}/_commits/v{version:06d}")
+    fs, marker = filesystem(f"{store.rstrip('/')}/_commits/v{version:06d}")
     fs.create_dir(marker.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(marker):
         pass
