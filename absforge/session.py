@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     # Article files are tens of kilobytes; keep Arrow batches to the parser small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    # Running token counts can hold tens of millions of keys: keep streaming state off-heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
