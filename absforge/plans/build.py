@@ -29,7 +29,7 @@ from absforge.operators import splits as sp
 from absforge.operators import vocab as vc
 from absforge.operators.extract import extract_articles
 from absforge.operators.tokenize import tokenize_articles
-from absforge.session import checkpoint_dir
+from absforge.session import work_dir
 from absforge.sources import corpus
 from absforge.sources import shards as sh
 
@@ -47,9 +47,16 @@ def process_articles(files: DataFrame, abbreviations: Sequence[str]) -> DataFram
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Stage a DataFrame as Parquet in the shared checkpoint folder and read it back.
+
+    This cuts lineage like a reliable checkpoint (it survives lost executors), and being
+    columnar, each consumer reads only its columns: the id lists and the shard assignment never
+    touch the article texts.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_file_list(files: DataFrame, out: str) -> None:
