@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 # Any Unicode white-space character, the same set as Python's str.isspace().
 WS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
-NOT_WS = r"[^\t-\r\x1c-\x1f\x85\p{Z}]"
 # The same set spelled out, for the trim functions (which take a set of characters).
 WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
             + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
@@ -58,11 +57,6 @@ def rstrip_ws(col: Column) -> Column:
     return F.rtrim(col, F.lit(WS_CHARS))
 
 
-def count_words(col: Column) -> Column:
-    """Number of maximal runs of non-white-space characters."""
-    return F.regexp_count(col, F.lit(NOT_WS + "+"))
-
-
 def _exempt_word(piece: Column, abbreviations: Sequence[str]) -> Column:
     """True when the word ending ``piece`` (a candidate sentence) must not end a sentence."""
     abbrevs = sorted({a for a in abbreviations if a})

@@ -5,7 +5,7 @@ source, or a stored listing of shard files): records are decoded on the executor
 row, Arrow batch by Arrow batch.
 
 Writing goes through the ``absforge_shards`` Python data source. Each task streams its rows,
-grouped by (split, shard), into files under a staging folder of this write; the driver-side commit
+grouped by (split, shard), into files under a staging folder of this write; the commit on the Spark driver
 moves every finished file to ``chunked/<split>/<split>-<shard>.bin`` only after all tasks have
 succeeded, so no half-written file ever appears under a final name. In overwrite mode the commit
 also retires the earlier shards of the owned splits (only names of this format:

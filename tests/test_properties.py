@@ -45,3 +45,11 @@ def test_split_shards_and_sample_ignore_partitioning(spark, sf001):
     assert sp.sample_articles(articles, 1.0, 11).count() == articles.count()
     assert splits(one) <= {(r.path, s) for r in articles.collect() for s in sp.SPLITS}
     assert one.where(F.col("pmc_id").isNull()).count() == 0
+
+
+def test_random_split_is_disjoint_and_complete(spark, sf001):
+    articles = jobs.articles_of(spark, sf001)
+    rows = sp.random_split(articles).select("path", "split").collect()
+    paths = [r.path for r in rows]
+    assert len(paths) == len(set(paths)) == articles.count()
+    assert {r.split for r in rows} <= set(sp.SPLITS)
