@@ -41,13 +41,19 @@ def build_vocab(counts: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """(token, freq, token_id): the ``cap`` most frequent tokens (ties by code point), minus the
     sentence and section markers, numbered from 0 in that order.
 
-    The rank is exact and distributed (range partitioning); only the at most ``cap`` kept rows are
-    renumbered in one window.
+    The rank is exact and distributed (range partitioning). At most four markers are removed, so
+    a token's id is its rank minus the number of removed markers ranked before it: their (at most
+    four) ranks are read on the driver and the renumbering stays a distributed projection.
     """
     ranked = with_global_rank(counts, [F.col("freq").desc(), F.col("token").asc()], "_rank")
-    kept = ranked.where(F.col("_rank") < cap).where(~F.col("token").isin(*tx.VOCAB_DROPPED_MARKERS))
-    return kept.select("token", "freq", (F.row_number().over(Window.orderBy("_rank")) - 1)
-                       .cast("long").alias("token_id"))
+    capped = ranked.where(F.col("_rank") < cap)
+    is_marker = F.col("token").isin(*tx.VOCAB_DROPPED_MARKERS)
+    marker_ranks = [r["_rank"] for r in capped.where(is_marker).select("_rank").collect()]
+    shift = F.lit(0).cast("long")
+    for r in marker_ranks:
+        shift = shift + (F.col("_rank") > F.lit(r)).cast("long")
+    return capped.where(~is_marker).select("token", "freq",
+                                           (F.col("_rank") - shift).cast("long").alias("token_id"))
 
 
 def top_tokens(counts: DataFrame, k: int = 100) -> DataFrame:

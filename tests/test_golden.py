@@ -141,3 +141,20 @@ def test_record_bytes():
     assert list(codec.iter_records("x", record)) == [(0, 0, "a b", "c")]
     with pytest.raises(codec.ShardFormatError, match="offset 0"):
         list(codec.iter_records("x", record[:-1]))
+
+
+def test_vocabulary_of_one_article(spark):
+    from absforge.operators import vocab as vc
+    pa = ("<sec> <s> <t> background </t> mice were weighed . </s> <s> they grew . </s> </sec> "
+          "<sec> <s> <t> results </t> weight rose sharply . </s> </sec>")
+    pf = "<sec> <t> methods </t> we fed mice daily , then weighed them . </sec>"
+    df = spark.createDataFrame([("train", pa, pf)],
+                               "split string, processed_abstract string, processed_full_text string")
+    counts = vc.count_tokens(df)
+    assert counts.count() == 24
+    vocab = sorted((r.token_id, r.token) for r in vc.build_vocab(counts).collect())
+    assert len(vocab) == 20
+    assert [t for _, t in vocab[:6]] == [".", "</t>", "<t>", "mice", "weighed", ","]
+    assert [i for i, _ in vocab] == list(range(20))
+    assert [t for _, t in sorted((r.token_id, r.token) for r in vc.build_vocab(counts, 7).collect())] \
+        == [".", "</t>", "<t>"]
