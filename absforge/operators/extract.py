@@ -36,21 +36,22 @@ def pmc_id(ids: Column) -> Column:
     return F.when(untyped | empty_pmc, F.lit(None).cast("string")).otherwise(last["value"])
 
 
-def _render_fragment(frag: Column) -> Column:
+def _render_fragment(kind: Column, text: Column) -> Column:
     """Strip bracket runs from a kept fragment and mark it if it is a title."""
-    text = frag["text"]
     text = F.ltrim(F.rtrim(F.ltrim(F.rtrim(text, F.lit("(")), F.lit(")")), F.lit("[")), F.lit("]"))
-    return F.when(frag["kind"] == "title", F.concat(F.lit(tx.TITLE_START), text, F.lit(tx.TITLE_END))
+    return F.when(kind == "title", F.concat(F.lit(tx.TITLE_START), text, F.lit(tx.TITLE_END))
                   ).otherwise(text)
 
 
 def _section_text(frags: Column) -> Column:
     """One section's string: kept fragments (trailing white space stripped, longer than one
-    character) with brackets trimmed and titles marked, joined by single spaces."""
-    stripped = F.transform(frags, lambda f: F.struct(
-        f["kind"].alias("kind"), tx.rstrip_ws(f["text"]).alias("text")))
-    kept = F.filter(stripped, lambda f: F.length(f["text"]) > 1)
-    return F.array_join(F.transform(kept, _render_fragment), " ")
+    character) with brackets trimmed and titles marked, joined by single spaces.
+
+    Dropped fragments become null, which array_join skips: one pass over the fragments."""
+    def one(f: Column) -> Column:
+        text = tx.rstrip_ws(f["text"])
+        return F.when(F.length(text) > 1, _render_fragment(f["kind"], text))
+    return F.array_join(F.transform(frags, one), " ")
 
 
 def section_texts(parts: Column) -> Column:
