@@ -53,3 +53,19 @@ def test_random_split_is_disjoint_and_complete(spark, sf001):
     paths = [r.path for r in rows]
     assert len(paths) == len(set(paths)) == articles.count()
     assert {r.split for r in rows} <= set(sp.SPLITS)
+
+
+def test_shard_balance_with_a_hot_id(spark):
+    # Made-up rows: a third of them share one pmc id, the rest are distinct.
+    rows = spark.range(20_000).select(
+        F.concat(F.lit("j/"), F.col("id").cast("string"), F.lit(".nxml")).alias("path"),
+        F.when(F.col("id") % 3 == 0, F.lit("42")).otherwise(F.col("id").cast("string"))
+        .alias("pmc_id"))
+    dataset = sp.split_dataset(rows)
+    sizes = {r.split: r["count"] for r in dataset.groupBy("split").count().collect()}
+    for n in (1, 7, 1000, 50_000):
+        per_shard = sp.assign_shards(dataset, n).groupBy("split", "shard").count().collect()
+        for r in per_shard:
+            assert 0 <= r.shard < n
+            assert r["count"] <= 2 * -(-sizes[r.split] // n) + 3, (n, r)
+        assert sum(r["count"] for r in per_shard) == 20_000
