@@ -80,8 +80,10 @@ def parse_published_ids(published: DataFrame) -> DataFrame:
             .where((F.col("id") != "") & F.col("split").isNotNull()))
 
 
-def split_by_published_ids(articles: DataFrame, published: DataFrame) -> DataFrame:
-    """(path, pmc_id, split) for each complete article and each split whose list names its id.
+def split_by_published_ids(articles: DataFrame, published: DataFrame,
+                           keep_columns: bool = False) -> DataFrame:
+    """(path, pmc_id, split) for each complete article and each split whose list names its id
+    (all article columns plus split with ``keep_columns``).
 
     Lines are first made distinct per (split, id), so a repeated line does not repeat the article;
     the join key is the id trimmed of white space.
@@ -90,8 +92,10 @@ def split_by_published_ids(articles: DataFrame, published: DataFrame) -> DataFra
     named = parse_published_ids(published).select("split", "id").distinct()
     trimmed = F.regexp_replace(F.col("pmc_id"), f"^{WS}+|{WS}+$", "")
     keyed = articles.withColumn("_id", trimmed)
-    return (keyed.join(named, keyed["_id"] == named["id"], "inner")
-            .select(keyed["path"], keyed["pmc_id"], named["split"]))
+    joined = keyed.join(named, keyed["_id"] == named["id"], "inner")
+    if keep_columns:
+        return joined.select(*[keyed[c] for c in articles.columns], named["split"])
+    return joined.select(keyed["path"], keyed["pmc_id"], named["split"])
 
 
 def sample_articles(articles: DataFrame, fraction: float, seed: int) -> DataFrame:

@@ -180,8 +180,7 @@ def build_dataset_published_split(files: DataFrame, published: DataFrame, out: s
                                   cap: int = vc.DEFAULT_CAP) -> DataFrame:
     """The build with the split taken from the published id lists."""
     processed = process_articles(files, abbreviations)
-    assigned = sp.split_by_published_ids(processed, published)
-    rows = processed.join(assigned.select("path", "split"), "path")
+    rows = sp.split_by_published_ids(processed, published, keep_columns=True)
     return build_from_articles(processed, out, num_shards, cap, key=("path", "split"),
                                split_rows=rows)
 
