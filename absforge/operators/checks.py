@@ -28,10 +28,11 @@ SELECT line_no, path, problem FROM labelled WHERE problem IS NOT NULL
 """
 
 
-def parse_error_report(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """(path, length, error) of article files that are not well-formed XML."""
-    bad = parsed.where(~F.col("well_formed")).select("path", F.col("parse_error").alias("error"))
-    return bad.join(files.select("path", "length"), "path").select("path", "length", "error")
+def parse_error_report(parsed: DataFrame) -> DataFrame:
+    """(path, length, error) of article files that are not well-formed XML (``parsed`` carries
+    the file length through the parser)."""
+    return (parsed.where(~F.col("well_formed"))
+            .select("path", "length", F.col("parse_error").alias("error")))
 
 
 def incomplete_article_report(fields: DataFrame) -> DataFrame:
@@ -44,15 +45,14 @@ def incomplete_article_report(fields: DataFrame) -> DataFrame:
                     F.col("full_text").isNull().alias("no_full_text")))
 
 
-def duplicate_pmc_ids(articles: DataFrame, files: DataFrame) -> DataFrame:
+def duplicate_pmc_ids(articles: DataFrame) -> DataFrame:
     """pmc ids carried by several complete articles, with sorted paths and whether all copies
-    are byte-identical (same SHA-256: min equals max, a skew-safe partial aggregate)."""
-    digests = files.select("path", F.sha2(F.col("content"), 256).alias("_digest"))
-    keyed = articles.select("path", "pmc_id").join(digests, "path")
-    return (keyed.groupBy("pmc_id").agg(
+    are byte-identical (same SHA-256 ``digest`` of the file, computed in the scan that fed the
+    parser: min equals max, a skew-safe partial aggregate)."""
+    return (articles.groupBy("pmc_id").agg(
         F.count(F.lit(1)).alias("files"),
         F.array_sort(F.collect_list("path")).alias("paths"),
-        (F.min("_digest") == F.max("_digest")).alias("identical"))
+        (F.min("digest") == F.max("digest")).alias("identical"))
         .where(F.col("files") > 1))
 
 

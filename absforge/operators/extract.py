@@ -110,24 +110,28 @@ def render_full_text(sections: Column) -> Column:
     return F.when(F.length(text) >= 10, text)
 
 
-def with_sections(parsed: DataFrame) -> DataFrame:
+def with_sections(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add the kept abstract and body sections of each parsed file."""
     return parsed.select(
         "path", "well_formed", "ids",
         abstract_sections(F.col("abstract_parts"), F.col("abstract_children")).alias("abs_sections"),
         body_sections(F.col("body_parts")).alias("body_sections"),
+        *keep,
     )
 
 
-def article_fields(parsed: DataFrame, abbreviations: Sequence[str]) -> DataFrame:
-    """One row per parsed file: path, file_name, pmc_id, abstract, full_text (nulls kept)."""
-    sections = with_sections(parsed)
+def article_fields(parsed: DataFrame, abbreviations: Sequence[str],
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """One row per parsed file: path, file_name, pmc_id, abstract, full_text (nulls kept),
+    plus any ``keep`` columns passed through the parser."""
+    sections = with_sections(parsed, keep)
     return sections.select(
         "path",
         file_name(F.col("path")).alias("file_name"),
         pmc_id(F.col("ids")).alias("pmc_id"),
         render_abstract(F.col("abs_sections"), abbreviations).alias("abstract"),
         render_full_text(F.col("body_sections")).alias("full_text"),
+        *keep,
     )
 
 

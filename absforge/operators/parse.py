@@ -18,10 +18,11 @@ Element names are compared with any namespace removed. Walks are iterative, so d
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from absforge.session import ship_package
 
@@ -142,22 +143,36 @@ def parse_document(data: bytes | None) -> dict:
     return row
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        rows = []
-        for path, content in zip(paths, contents):
-            row = parse_document(content)
-            row["path"] = path
-            rows.append(row)
-        yield pa.RecordBatch.from_pylist(rows, schema=PARSED_ARROW_SCHEMA)
-
-
-def parse_articles(files: DataFrame) -> DataFrame:
+def _parse_batches(keep: tuple[str, ...]):
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content").to_pylist()
+            rows = []
+            for path, content in zip(paths, contents):
+                row = parse_document(content)
+                row["path"] = path
+                rows.append(row)
+            parsed = pa.RecordBatch.from_pylist(rows, schema=PARSED_ARROW_SCHEMA)
+            if keep:
+                parsed = pa.RecordBatch.from_arrays(
+                    parsed.columns + [batch.column(c) for c in keep],
+                    names=PARSED_ARROW_SCHEMA.names + list(keep))
+            yield parsed
+    return parse
+
+
+def parse_articles(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse a (path, content) DataFrame of XML files into one parsed row per file.
 
-    Only ``path`` and ``content`` cross into Python, so the scan below reads just those columns.
+    Only ``path``, ``content`` and the ``keep`` columns (passed through unchanged, e.g. a length
+    or a digest computed in the same scan) cross into Python, so the scan reads just those.
     """
     ship_package(files.sparkSession)
-    return files.select("path", "content").mapInArrow(_parse_batches, PARSED_SCHEMA)
+    keep = tuple(keep)
+    schema = StructType(_parsed_struct().fields + [files.schema[c] for c in keep])
+    return files.select("path", "content", *keep).mapInArrow(_parse_batches(keep), schema)
+
+
+def _parsed_struct() -> StructType:
+    return StructType.fromDDL(PARSED_SCHEMA)

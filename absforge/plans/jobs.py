@@ -332,8 +332,8 @@ def corpus_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- checks
 
 def parse_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = corpus.read_corpus_table(spark, data_dir)
-    report = ck.parse_error_report(parsed_of(spark, data_dir), files)
+    files = corpus.article_files(files_of(spark, data_dir))
+    report = ck.parse_error_report(parse_files(files, keep=["length"]))
     out = work_dir(spark, "quarantine")
     report.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -341,14 +341,20 @@ def parse_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_article_report(spark: SparkSession, data_dir: str) -> DataFrame:
     abbrevs = abbreviations_of(spark, data_dir)
-    p = parsed_of(spark, data_dir)
-    fields = ex.article_fields(p, abbrevs).join(p.select("path", "well_formed"), "path")
+    s = ex.with_sections(parsed_of(spark, data_dir))
+    fields = s.select("path", "well_formed", ex.pmc_id(F.col("ids")).alias("pmc_id"),
+                      ex.render_abstract(F.col("abs_sections"), abbrevs).alias("abstract"),
+                      ex.render_full_text(F.col("body_sections")).alias("full_text"))
     return ck.incomplete_article_report(fields)
 
 
 def duplicate_pmc_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = corpus.read_corpus_table(spark, data_dir)
-    return ck.duplicate_pmc_ids(articles_of(spark, data_dir), files)
+    files = corpus.article_files(files_of(spark, data_dir)).withColumn(
+        "digest", F.sha2(F.col("content"), 256))
+    parsed = parse_files(files, keep=["digest"])
+    articles = ex.filter_complete_articles(
+        ex.article_fields(parsed, abbreviations_of(spark, data_dir), keep=["digest"]))
+    return ck.duplicate_pmc_ids(articles)
 
 
 def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,3 +28,10 @@ def test_split_filter_runs_before_tokenizing(spark, sf001):
     split_filter = max(i for i, line in enumerate(lines) if "Filter" in line and "md5(" in line)
     tokenizer = min(i for i, line in enumerate(lines) if "Project" in line and "lower(" in line)
     assert split_filter > tokenizer          # deeper in the tree: evaluated first
+
+
+def test_reports_scan_and_parse_once(spark, sf001):
+    for job in (jobs.duplicate_pmc_ids, jobs.incomplete_article_report):
+        text = executed(job(spark, sf001))
+        assert text.count("MapInArrow") == 1, job.__name__
+        assert text.count("FileScan parquet") == 1, job.__name__
