@@ -272,7 +272,9 @@ def approx_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.approx_distinct_tokens(vc.article_tokens(dataset_of(spark, data_dir), "split"))
+    # Staged once: the sketch and the exact recount of small splits both read the tokens.
+    dataset = bd.materialize(dataset_of(spark, data_dir))
+    return st.approx_distinct_tokens(vc.article_tokens(dataset, "split"))
 
 
 # --------------------------------------------------------------------------- statistics
