@@ -13,6 +13,8 @@ from absforge.operators.ranking import with_global_rank
 from absforge.session import ship_package
 
 DEFAULT_CAP = 200_000
+# Tokens gathered before each counting step of the frequent-token summary.
+_SUMMARY_BUFFER = 500_000
 
 
 def article_tokens(processed: DataFrame, *keep: str) -> DataFrame:
@@ -74,13 +76,27 @@ def _misra_gries(capacity: int):
         import pandas as pd
         summary = pd.Series(dtype="int64")
         seen = 0
-        for batch in batches:
-            tokens = batch.column("token").to_pandas()
-            seen += len(tokens)
+        pending: list[pa.Array] = []
+        buffered = 0
+
+        def fold(summary: pd.Series) -> pd.Series:
+            tokens = pa.concat_arrays(pending).to_pandas()
             summary = summary.add(tokens.value_counts(), fill_value=0).astype("int64")
             if len(summary) > capacity:
                 cut = summary.nlargest(capacity + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
+            return summary
+
+        for batch in batches:
+            column = batch.column("token")
+            seen += len(column)
+            pending.append(column)
+            buffered += len(column)
+            if buffered >= _SUMMARY_BUFFER:        # count in large, bounded steps
+                summary = fold(summary)
+                pending, buffered = [], 0
+        if pending:
+            summary = fold(summary)
         yield pa.RecordBatch.from_pydict({
             "token": list(summary.index) + [None],
             "est": list(summary.values.astype("int64")) + [0],
