@@ -82,11 +82,15 @@ def normalize_manifest_line(line: Column) -> Column:
 def read_manifest_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """One row per manifest line: line_no, path, file_name, content (null for a missing file).
 
-    A left join on the normalized path; files carry unique paths, so repeated lines each get the
-    content. AQE splits a path repeated in a large share of lines.
+    The corpus is first cut to the named files with a semi join on the distinct named paths
+    (that side can be broadcast when the manifest is small, so unnamed content never moves);
+    the lines then take their file by a left join. Files carry unique paths, so repeated lines
+    each get the content, and AQE splits a path repeated in a large share of lines.
     """
     lines = manifest.select("line_no", normalize_manifest_line(F.col("path")).alias("path"))
-    return (lines.join(files.select("path", "content"), "path", "left")
+    named = files.select("path", "content").join(lines.select("path").distinct(), "path",
+                                                 "left_semi")
+    return (lines.join(named, "path", "left")
             .select("line_no", "path", file_name(F.col("path")).alias("file_name"), "content"))
 
 
