@@ -390,3 +390,16 @@ def test_id_entries_and_flattened_sections(spark, corpus):
     assert got_sections == want_sections
     got_pmc = {r.path: r.pmc_id for r in jobs.extract_article_id(spark, corpus.folder).collect()}
     assert got_pmc == {p: e["pmc_id"] for p, e in corpus.fields.items()}
+
+
+def test_read_article_files(spark, corpus):
+    content = {r["path"]: r["content"] for r in corpus.files}
+    want = {}
+    for line in table(corpus.folder, "manifest"):
+        p = line["path"]
+        p = p[:-1] if p.endswith("\r") else p
+        p = p[2:] if p.startswith("./") else p
+        want[line["line_no"]] = (p, p.rsplit("/", 1)[-1], content.get(p))
+    got = {r.line_no: (r.path, r.file_name, None if r.content is None else bytes(r.content))
+           for r in jobs.read_article_files(spark, corpus.folder).collect()}
+    assert got == want
