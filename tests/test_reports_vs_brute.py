@@ -403,3 +403,13 @@ def test_read_article_files(spark, corpus):
     got = {r.line_no: (r.path, r.file_name, None if r.content is None else bytes(r.content))
            for r in jobs.read_article_files(spark, corpus.folder).collect()}
     assert got == want
+
+
+def test_file_list_and_dataset_table(spark, corpus):
+    got = sorted(r.path for r in jobs.list_article_files(spark, corpus.folder).collect())
+    assert got == sorted(corpus.fields)
+    rows = jobs.write_dataset_table(spark, corpus.folder).collect()
+    assert sorted(r.path for r in rows) == sorted(corpus.complete)
+    for r in rows:
+        assert (r.split, r.processed_abstract, r.processed_full_text) == \
+            (corpus.split[r.path], *corpus.processed[r.path])
