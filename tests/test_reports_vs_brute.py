@@ -413,3 +413,67 @@ def test_file_list_and_dataset_table(spark, corpus):
     for r in rows:
         assert (r.split, r.processed_abstract, r.processed_full_text) == \
             (corpus.split[r.path], *corpus.processed[r.path])
+
+
+def test_remaining_wrappers(spark, corpus):
+    f = corpus.folder
+    assert {r.path: r.abstract for r in jobs.build_abstract(spark, f).collect()} == \
+        {p: e["abstract"] for p, e in corpus.fields.items()}
+    assert {r.path: r.full_text for r in jobs.build_full_text(spark, f).collect()} == \
+        {p: e["full_text"] for p, e in corpus.fields.items()}
+    assert sorted(r.path for r in jobs.filter_complete_articles(spark, f).collect()) == \
+        sorted(corpus.complete)
+    assert {r.path: (r.processed_abstract, r.processed_full_text)
+            for r in jobs.tokenize_articles(spark, f).collect()} == corpus.processed
+
+    by_split = defaultdict(Counter)
+    for p, (pa, pf) in corpus.processed.items():
+        by_split[corpus.split[p]].update((pa + " " + pf).split())
+    got = defaultdict(dict)
+    for r in jobs.token_counts_by_split(spark, f).collect():
+        got[r.split][r.token] = r.freq
+    assert {k: dict(v) for k, v in by_split.items()} == dict(got)
+
+    train = by_split["train"]
+    vocab = {t for t, _ in brute.vocab(train, 200_000)}
+    [report] = jobs.vocab_size_report(spark, f).collect()
+    assert (report.train_articles, report.train_tokens, report.distinct_tokens, report.vocab_size) \
+        == (sum(1 for s in corpus.split.values() if s == "train"), sum(train.values()),
+            len(train), len(vocab))
+    markers = {"<s>", "</s>", "<sec>", "</sec>"}
+    for r in jobs.vocabulary_coverage(spark, f).collect():
+        counts = {t: n for t, n in by_split[r.split].items() if t not in markers}
+        tokens = sum(counts.values())
+        oov = sum(n for t, n in counts.items() if t not in vocab)
+        assert (r.tokens, r.oov) == (tokens, oov) and math.isclose(r.oov_rate, oov / tokens)
+
+    published = Counter(r.split for r in jobs.split_by_published_ids(spark, f).collect())
+    assert {r.split: r.articles for r in jobs.build_dataset_published_split(spark, f).collect()} \
+        == dict(published)
+
+
+def test_shard_split_statistics(spark, corpus):
+    shards = table(corpus.folder, "shard_files")
+    stats = defaultdict(lambda: [0, 0, 0, 0])
+    for r in shards:
+        if not r["path"].endswith(".bin"):
+            continue
+        n, valid, _ = codec.check_shard(r["path"], r["content"])
+        if not valid:
+            continue
+        s = stats[r["path"].split("chunked/", 1)[1].split("/", 1)[0]]
+        s[0] += 1
+        for _, _, article, abstract in codec.iter_records(r["path"], r["content"]):
+            s[1] += 1
+            s[2] += len(article.split())
+            s[3] += len(abstract.split())
+    got = {r.split: r for r in jobs.shard_split_statistics(spark, corpus.folder).collect()}
+    assert set(got) == set(stats)
+    for split, (files, records, a_tok, b_tok) in stats.items():
+        g = got[split]
+        assert (g.files, g.records) == (files, records)
+        if records:
+            assert math.isclose(g.mean_article_tokens, a_tok / records)
+            assert math.isclose(g.mean_abstract_tokens, b_tok / records)
+        else:
+            assert g.mean_article_tokens is None and g.mean_abstract_tokens is None
