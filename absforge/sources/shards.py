@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -175,6 +176,7 @@ def shuffle_epochs(files: DataFrame, pattern: str, epochs: int, seed: int) -> Da
 # --------------------------------------------------------------------------- writing
 
 WRITE_SCHEMA = "split string, shard int, article string, abstract string"
+_COMMIT_THREADS = 16
 
 
 @dataclass
@@ -243,17 +245,19 @@ class ShardWriter(DataSourceArrowWriter):
                 finals[final] = staged
         for split in self.splits:
             fs.create_dir(f"{root}/chunked/{split}", recursive=True)
-        for final, staged in finals.items():
-            fs.move(staged, final)
-        if self.overwrite:
-            for split in self.splits:
-                ours = re.compile(r"^\.?" + re.escape(split) + r"-[0-9]+\.bin(\..*)?$")
-                listing = fs.get_file_info(pafs.FileSelector(f"{root}/chunked/{split}",
-                                                             allow_not_found=True))
-                for info in listing:
-                    if (info.type == pafs.FileType.File and ours.match(info.base_name)
-                            and info.path not in finals):
-                        fs.delete_file(info.path)
+        # Renames are independent I/O calls (copies on object stores): run them concurrently.
+        with ThreadPoolExecutor(max_workers=_COMMIT_THREADS) as pool:
+            list(pool.map(lambda item: fs.move(item[1], item[0]), finals.items()))
+            if self.overwrite:
+                stale = []
+                for split in self.splits:
+                    ours = re.compile(r"^\.?" + re.escape(split) + r"-[0-9]+\.bin(\..*)?$")
+                    listing = fs.get_file_info(pafs.FileSelector(f"{root}/chunked/{split}",
+                                                                 allow_not_found=True))
+                    stale.extend(info.path for info in listing
+                                 if info.type == pafs.FileType.File
+                                 and ours.match(info.base_name) and info.path not in finals)
+                list(pool.map(fs.delete_file, stale))
         if fs.get_file_info(staging).type != pafs.FileType.NotFound:
             fs.delete_dir(staging)
 
