@@ -17,7 +17,9 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 
-_LEN = struct.Struct("<q")
+# The 8-byte little-endian signed length in front of every record.
+RECORD_LENGTH = struct.Struct("<q")
+_LEN = RECORD_LENGTH
 
 
 class ShardFormatError(ValueError):

@@ -24,7 +24,8 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader,
+                                    InputPartition, WriterCommitMessage)
 
 from absforge.functions import codec
 from absforge.session import ship_package
@@ -176,6 +177,7 @@ def shuffle_epochs(files: DataFrame, pattern: str, epochs: int, seed: int) -> Da
 # --------------------------------------------------------------------------- writing
 
 WRITE_SCHEMA = "split string, shard int, article string, abstract string"
+READ_SCHEMA = "path string, record_idx long, article string, abstract string"
 _COMMIT_THREADS = 16
 
 
@@ -269,15 +271,70 @@ class ShardWriter(DataSourceArrowWriter):
             fs.delete_dir(staging)
 
 
+@dataclass
+class ShardFile(InputPartition):
+    """One shard file to read: its full path and its path relative to the root."""
+    full: str
+    relative: str
+
+
+class ShardReader(DataSourceReader):
+    """One input partition per matching file; records are read one at a time."""
+
+    def __init__(self, root: str, pattern: str):
+        self.root = root.rstrip("/")
+        self.pattern = pattern
+
+    def partitions(self) -> list[ShardFile]:
+        import pyarrow.fs as pafs
+        fs, base = filesystem(self.root)
+        matcher = re.compile(glob_to_regex(self.pattern))
+        found = []
+        for info in fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)):
+            relative = info.path[len(base.rstrip("/")) + 1:]
+            if info.type == pafs.FileType.File and matcher.match(relative):
+                found.append(ShardFile(info.path, relative))
+        return sorted(found, key=lambda f: f.relative.encode("utf-8"))
+
+    def read(self, partition: ShardFile):
+        fs, _ = filesystem(self.root)
+        with fs.open_input_stream(partition.full) as src:
+            offset, idx = 0, 0
+            while True:
+                head = src.read(8)
+                if not head:
+                    return
+                if len(head) < 8:
+                    raise codec.ShardFormatError(partition.relative, offset,
+                                                 "cut inside the length prefix")
+                (size,) = codec.RECORD_LENGTH.unpack(head)
+                payload = src.read(size) if size >= 0 else b""
+                if size < 0 or len(payload) < size:
+                    raise codec.ShardFormatError(partition.relative, offset, "cut inside the record")
+                for _, _, article, abstract in codec.iter_records(partition.relative, head + payload):
+                    yield (partition.relative, idx, article, abstract)
+                offset += 8 + size
+                idx += 1
+
+
 class ShardDataSource(DataSource):
-    """``df.write.format("absforge_shards").option("path", out).option("splits", "train,val,test")``."""
+    """Binary example shards as a Spark data source.
+
+    Write: ``df.write.format("absforge_shards").option("path", out).save()`` with
+    (split, shard, article, abstract) rows. Read: ``spark.read.format("absforge_shards")
+    .option("path", root).option("pattern", "chunked/train/*.bin").load()`` gives
+    (path, record_idx, article, abstract), paths relative to ``root``.
+    """
 
     @classmethod
     def name(cls) -> str:
         return "absforge_shards"
 
     def schema(self) -> str:
-        return WRITE_SCHEMA
+        return READ_SCHEMA
+
+    def reader(self, schema) -> ShardReader:
+        return ShardReader(self.options["path"], self.options.get("pattern", "chunked/*/*.bin"))
 
     def writer(self, schema, overwrite: bool) -> ShardWriter:
         splits = [s for s in self.options.get("splits", "train,val,test").split(",") if s]
@@ -290,6 +347,15 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(ShardDataSource)
 
 
+def read_shard_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Records of the shard files under ``root`` matching ``pattern`` (relative paths), one input
+    partition per file, without loading a file whole. A cut record fails the job, naming the file
+    and offset."""
+    register(spark)
+    return (spark.read.format(ShardDataSource.name()).option("path", root)
+            .option("pattern", pattern).load())
+
+
 def write_shards(shards: DataFrame, out: str, splits: tuple[str, ...] = ("train", "val", "test"),
                  overwrite: bool = True, tag: str = "") -> None:
     """Write (split, shard, article, abstract) rows as shard files under ``out``, named

@@ -62,3 +62,22 @@ def test_writer_replaces_own_shards_only(spark):
     assert sorted(r[2] for r in recs) == ["article 1", "article 4"]
     sh.write_shards(df.where(F.col("split") == "val"), out, overwrite=False, tag="b000001-")
     assert "chunked/val/val-b000001-0.bin" in listing(out)
+
+
+def test_reader_source_streams_records(spark):
+    out = tempfile.mkdtemp(prefix="absforge-read-")
+    rows = [("train", i % 4, f"article {i} " * (i % 5), f"abstract {i}", f"k{i:03d}") for i in range(40)]
+    df = spark.createDataFrame(rows, "split string, shard int, article string, abstract string, _key string")
+    sh.write_shards(df, out)
+    got = sh.read_shard_files(spark, out, "chunked/train/*.bin").collect()
+    assert sorted((r.article, r.abstract) for r in got) == sorted((a, b) for _, _, a, b, _ in rows)
+    files = corpus.read_corpus_dir(spark, out)
+    assert sorted(tuple(r) for r in got) == \
+        sorted(tuple(r) for r in sh.decode_shards(files).collect())
+    # A made-up cut file: the reader names the file and the offset of the cut record.
+    with open(os.path.join(out, "chunked/train/train-0.bin"), "rb") as fh:
+        data = fh.read()
+    with open(os.path.join(out, "chunked/train/train-9.bin"), "wb") as fh:
+        fh.write(data[:-3])
+    with pytest.raises(Exception, match=r"train-9\.bin at byte offset [0-9]+"):
+        sh.read_shard_files(spark, out, "chunked/train/*.bin").collect()
