@@ -250,7 +250,7 @@ def token_counts_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocab_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = bd.materialize(dataset_of(spark, data_dir))
-    counts = vc.count_tokens(dataset)
+    counts = bd.materialize(vc.count_tokens(dataset))
     vocab = vc.build_vocab(counts)
     one = F.lit(1).alias("_one")
     train = dataset.where(F.col("split") == "train").agg(
@@ -262,9 +262,11 @@ def vocab_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    dataset = bd.materialize(dataset_of(spark, data_dir))
-    vocab = vc.build_vocab(vc.count_tokens(dataset), vc.DEFAULT_CAP)
-    return st.vocabulary_coverage(vc.token_counts_by_split(dataset), vocab, vc.DEFAULT_CAP)
+    # Per-split counts are staged once; the training counts of the vocabulary are their train rows.
+    by_split = bd.materialize(vc.token_counts_by_split(dataset_of(spark, data_dir)))
+    train = by_split.where(F.col("split") == "train").select("token", "freq")
+    vocab = vc.build_vocab(train, vc.DEFAULT_CAP)
+    return st.vocabulary_coverage(by_split, vocab, vc.DEFAULT_CAP)
 
 
 def approx_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,8 +398,9 @@ def examples_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     (records.select(sh.split_of_path(F.col("path")).alias("split"), "path", "record_idx",
                     "article", "abstract")
      .write.partitionBy("split").parquet(f"{out}/records"))
-    return spark.read.parquet(f"{out}/records").select("split", "path", "record_idx", "article",
-                                                       "abstract")
+    table = spark.read.schema("path string, record_idx long, article string, abstract string, "
+                              "split string").parquet(f"{out}/records")
+    return table.select("split", "path", "record_idx", "article", "abstract")
 
 
 def shard_split_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
