@@ -53,3 +53,15 @@ def test_dataset_table_switches_versions(spark, sf001):
     second = bd.write_dataset_table(dataset, table)
     assert first != second
     assert bd.read_dataset_table(spark, table).count() == n == dataset.count()
+
+
+def test_cli_from_listing_and_manifest(spark, sf001, capsys):
+    out = tempfile.mkdtemp(prefix="absforge-out-")
+    bd.main(["-i", f"{sf001}/nxml_files.parquet", "-o", out, "-np", "8",
+             "--abbreviations", f"{sf001}/sentence_abbreviations.parquet",
+             "--manifest", f"{sf001}/manifest.parquet"])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    from absforge.plans import jobs
+    want = {r.split: str(r.articles) for r in jobs.build_dataset_from_manifest(spark, sf001).collect()}
+    assert printed == want
+    assert os.path.isfile(f"{out}/vocab")
