@@ -1,9 +1,10 @@
 """Text rules as Spark column expressions: white space, sentence boundaries and word tokens.
 
-Everything here compiles to JVM regular-expression functions, so it runs inside whole-stage
-code generation with no Python worker. The rules are deliberately explicit (a fixed boundary rule
-and a Penn-Treebank-style token rule) so that results are reproducible on any engine; they
-approximate, but do not claim to equal, a trained statistical sentence splitter.
+Everything here is built from Spark's own string, regular-expression and array functions, so it
+runs in the JVM with no Python worker (the higher-order `transform` of the sentence rule is
+evaluated interpreted inside the generated stage). The rules are deliberately explicit (a fixed
+boundary rule and a Penn-Treebank-style token rule) so that results are reproducible on any
+engine; they approximate, but do not claim to equal, a trained statistical sentence splitter.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ SEC_START, SEC_END = "<sec>", "</sec>"
 # Markers removed from the vocabulary after the frequency cap.
 VOCAB_DROPPED_MARKERS = (SENT_START, SENT_END, SEC_START, SEC_END)
 
-# Limit for the abbreviation list: it is compiled into one regular expression.
+# Limit for the abbreviation list: it is a literal set inside every task's plan.
 MAX_ABBREVIATIONS = 10_000
 
 
