@@ -2,7 +2,8 @@
 binary example shards.
 
 Plan shape: scan -> parse (one Arrow Python step) -> extraction, tokenization and the split as JVM
-projections -> checkpoint (the one materialized dataset, reused by the three sinks) -> vocabulary
+projections -> staged once as Parquet (the one materialized dataset; each of the three sinks
+reads only its columns) -> vocabulary
 (partial/final hash aggregate, distributed exact rank) | id lists (narrow write) | shards (one
 shuffle on (split, shard), staged files committed by the Spark driver).
 
