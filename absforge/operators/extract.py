@@ -1,8 +1,8 @@
 """Article extraction: from parsed XML to id, marked abstract and marked full text.
 
 All steps after the parser are Spark column expressions over the nested ``*_parts`` arrays
-(higher-order ``transform``/``filter`` plus regular expressions), so a file's whole extraction is
-one narrow, shuffle-free projection that Catalyst can fuse with the scan and the completeness filter.
+(higher-order ``transform``/``filter`` plus string functions), so a file's whole extraction,
+including the completeness filter, runs in the same stage as the parse with no shuffle.
 """
 
 from __future__ import annotations
