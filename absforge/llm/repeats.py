@@ -170,8 +170,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     rows = rows.select(F.xxhash64("id", "text").alias("row"), "id", "text")
     kind = rows.schema["id"].dataType.simpleString()
+    # Stretches and windows are derived twice from the texts, which costs less than storing them.
     found = rows.where("id is not null").mapInArrow(
-        _list_stretches, f"row long, id {kind}, anchor long, span long, first int, final int").checkpoint()
+        _list_stretches, f"row long, id {kind}, anchor long, span long, first int, final int")
     anchors = (found.groupBy("anchor")
                .agg(F.min("id").alias("owner"), F.max("id").alias("other"),
                     (F.min("span") != F.max("span")).alias("differ"))
@@ -185,7 +186,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return rows.join(listed, "row", "left")
 
     windows = with_ranges(shared.where("differ")).mapInArrow(
-        _list_windows, f"row long, id {kind}, window long, first int").checkpoint()
+        _list_windows, f"row long, id {kind}, window long, first int")
     owners = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("other"))
     single = (windows.join(owners.where("owner <> other"), "window").where("id > owner")
               .select("row", "first", F.col("first").alias("final")))
