@@ -9,9 +9,9 @@ alike wherever it stands.
 
 Each window of ``WINDOW`` words takes the longest symbol of its inner part as its anchor, so equal windows
 have equal anchors. Neighbouring windows with one anchor form a stretch, a few for each 50 words. Spark
-groups stretches by anchor. An anchor seen in one document only settles its windows at once, and so does
-one whose stretches are equal word for word. Only where stretches differ, at the ends of repeats, are
-single windows compared. Copies thus cost a few rows per 50 words however many there are.
+groups stretches by anchor. An anchor seen in one document only settles its windows at once, and a stretch
+equal word for word to that of the smallest id goes whole. Only where stretches differ, at the ends of
+repeats, are single windows compared. Copies thus cost a few rows per 50 words however many there are.
 """
 
 from __future__ import annotations
@@ -174,23 +174,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = rows.where("id is not null").mapInArrow(
         _list_stretches, f"row long, id {kind}, anchor long, span long, first int, final int")
     anchors = (found.groupBy("anchor")
-               .agg(F.min("id").alias("owner"), F.max("id").alias("other"),
+               .agg(F.min("id").alias("owner"), F.max("id").alias("other"), F.min_by("span", "id").alias("owned"),
                     (F.min("span") != F.max("span")).alias("differ"))
                .where("owner <> other"))
-    shared = found.join(anchors, "anchor").where("differ or id > owner").select(
-        "row", "differ", "first", "final").checkpoint()
+    # A stretch that the smallest id has too goes whole; only others need their windows compared.
+    shared = (found.join(anchors, "anchor")
+              .withColumn("open", ~((F.col("span") == F.col("owned")) & (F.col("id") > F.col("owner"))))
+              .where("not open or differ").select("row", "open", "first", "final").checkpoint())
 
     def with_ranges(ranges: DataFrame) -> DataFrame:
         """Documents with their ranges of windows; a document has no more ranges than words."""
         listed = ranges.groupBy("row").agg(F.collect_set(F.struct("first", "final")).alias("ranges"))
         return rows.join(listed, "row", "left")
 
-    windows = with_ranges(shared.where("differ")).mapInArrow(
+    windows = with_ranges(shared.where("open")).mapInArrow(
         _list_windows, f"row long, id {kind}, window long, first int")
-    owners = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("other"))
-    single = (windows.join(owners.where("owner <> other"), "window").where("id > owner")
+    owners = windows.groupBy("window").agg(F.min("id").alias("owner"))
+    single = (windows.join(owners, "window").where("id > owner")
               .select("row", "first", F.col("first").alias("final")))
-    gone = shared.where("not differ").select("row", "first", "final").union(single)
+    gone = shared.where("not open").select("row", "first", "final").union(single)
     return with_ranges(gone).mapInArrow(
         _cut, f"row long, id {kind}, n_words long, n_removed long, kept_sha256 string, kept_text string")
 
