@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,6 +213,29 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                                              for c in ("hits", "items")])
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                      item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` in whose texts no benchmark window occurs, with all their columns."""
+    place = docs.columns.index(text_col)
+
+    def filtered(block: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            windows = block.value
+            for batch in batches:
+                clean = np.ones(len(batch), bool)
+                for row, _, data, bounds in W.pieces(batch.column(place)):
+                    found = _words(data, bounds)
+                    start, _, _ = occurrences(found, windows)
+                    clean[row + np.searchsorted(found.first, start, "right") - 1] = False
+                yield batch.filter(pa.array(clean))
+        return run
+
+    kept = docs
+    for block in blocks(docs, benchmark, text_col, item_col, item_text_col):
+        kept = kept.mapInArrow(filtered(docs.sparkSession.sparkContext.broadcast(block)), docs.schema)
+    return kept
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     found = contamination(spark.read.parquet(f"{folder}/documents.parquet"),

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from absforge.llm import words as W
@@ -105,8 +105,8 @@ def _ranges(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of the single windows of the stretches in question."""
     for batch in batches:
-        batch = batch.filter(batch.column(3).is_valid())
-        text, low, high = _ranges(batch.column(3))
+        batch = batch.filter(batch.column(4).is_valid())
+        text, low, high = _ranges(batch.column(4))
         for row, to, data, bounds in W.pieces(batch.column(2)):
             found = W.words(data, bounds)
             mine = (text >= row) & (text < to)
@@ -124,7 +124,7 @@ def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Removed words, the digest of the kept ones and the text without the removed ones."""
     for batch in batches:
-        text, low, high = _ranges(batch.column(3))
+        text, low, high = _ranges(batch.column(4))
         for row, to, data, bounds in W.pieces(batch.column(2)):
             found = W.words(data, bounds)
             mine = (text >= row) & (text < to)
@@ -152,23 +152,25 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 [batch.column(0).slice(row, to - row), batch.column(1).slice(row, to - row),
                  pa.array(np.diff(found.first)), pa.array(removed), pa.array(digests),
-                 pa.array(kept, pa.binary()).cast(pa.string())],
-                ["row", "id", "n_words", "n_removed", "kept_sha256", "kept_text"])
+                 pa.array(kept, pa.binary()).cast(pa.string()), batch.column(3).slice(row, to - row)],
+                ["row", "id", "n_words", "n_removed", "kept_sha256", "kept_text", "rest"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(row, id, n_words, n_removed, kept_sha256, kept_text) for every document.
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   rest: Column | None = None) -> DataFrame:
+    """(row, id, n_words, n_removed, kept_sha256, kept_text, rest) for every document.
 
     A word goes if a window of WINDOW words around it also starts in a document with a smaller id.
     ``kept_text`` is the text as it was if nothing goes; else the kept passages, joined by spaces.
     ``kept_sha256`` is the digest of the kept words joined by single spaces. ``row`` is a hash of id and
-    text. Null and empty texts have no words; a null text stays null. Texts shorter than a window stay whole.
+    text, ``rest`` any column to carry along. Null and empty texts have no words; a null text stays null. Texts shorter than a window stay whole.
     Rows that share an id never remove each other's words, and a row without an id removes and loses none.
     """
     checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    rows = rows.select(F.xxhash64("id", "text").alias("row"), "id", "text")
+    rest = F.lit(0) if rest is None else rest
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), rest.alias("rest"))
+    rows = rows.select(F.xxhash64("id", "text").alias("row"), "id", "text", "rest")
     kind = rows.schema["id"].dataType.simpleString()
     # Stretches and windows are derived twice from the texts, which costs less than storing them.
     found = rows.where("id is not null").mapInArrow(
@@ -194,7 +196,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .select("row", "first", F.col("first").alias("final")))
     gone = shared.where("not open").select("row", "first", "final").union(single)
     return with_ranges(gone).mapInArrow(
-        _cut, f"row long, id {kind}, n_words long, n_removed long, kept_sha256 string, kept_text string")
+        _cut, f"row long, id {kind}, n_words long, n_removed long, kept_sha256 string, kept_text string, "
+              f"rest {rows.schema['rest'].dataType.simpleString()}")
+
+
+def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                length_col: str = "n_chars") -> DataFrame:
+    """``docs`` without repeated passages; documents that consist of them go.
+
+    All columns stay as they are but for the text and, where there is one, the column of its length.
+    """
+    found = remove_repeats(docs, id_col, text_col, F.struct(*[F.lit(0).alias(c) if c == text_col else docs[c] for c in docs.columns]))
+    found = found.where("n_removed = 0 or n_removed < n_words")
+    changed = {text_col: F.col("kept_text"), length_col: F.when(F.col("n_removed") == 0, F.col(f"rest.`{length_col}`"))
+               .otherwise(F.length("kept_text")) if length_col in docs.columns else None}
+    return found.select(*[changed.get(c, F.col(f"rest.`{c}`")).cast(docs.schema[c].dataType).alias(c)
+                          for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
