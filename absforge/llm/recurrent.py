@@ -22,7 +22,7 @@ CLASSES = WORD_CLASSES + ENDINGS
 UNITS = WORDS + ENDINGS
 # The end of a text is the first unit; it is also what comes before a text.
 END = 0
-LANES = 256
+LANES = 512
 STEPS = 32
 
 SHAPES = {"input": (UNITS, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN + 1, CLASSES),

@@ -84,12 +84,13 @@ def _list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for row, to, data, bounds in W.pieces(batch.column(2)):
             found = W.words(data, bounds)
             text, anchor, first, final = stretches(found)
+            # Compared among stretches with one anchor only, so half a hash is enough.
             span = W.span_hashes(found.hash, first, final + WINDOW, W.WORD_BASE)
             base = found.first[text]
             own = pa.array(row + text)
             yield pa.record_batch(
                 [batch.column(0).take(own), batch.column(1).take(own), pa.array(anchor.view(np.int64)),
-                 pa.array(span.view(np.int64)), pa.array((first - base).astype(np.int32)),
+                 pa.array((span >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array((first - base).astype(np.int32)),
                  pa.array((final - base).astype(np.int32))],
                 ["row", "id", "anchor", "span", "first", "final"])
 
@@ -174,7 +175,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = rows.schema["id"].dataType.simpleString()
     # Stretches and windows are derived twice from the texts, which costs less than storing them.
     found = rows.where("id is not null").mapInArrow(
-        _list_stretches, f"row long, id {kind}, anchor long, span long, first int, final int")
+        _list_stretches, f"row long, id {kind}, anchor long, span int, first int, final int")
     anchors = (found.groupBy("anchor")
                .agg(F.min("id").alias("owner"), F.max("id").alias("other"), F.min_by("span", "id").alias("owned"),
                     (F.min("span") != F.max("span")).alias("differ"))
