@@ -26,7 +26,7 @@ DISCOUNT = 0.75
 # The bound of the sample the models are fitted on.
 DOCS_PER_LANGUAGE = 1500
 # Characters counted per language; a sampled text beyond it is not begun.
-CHARS_PER_LANGUAGE = 4_000_000
+CHARS_PER_LANGUAGE = 1_500_000
 # One calibration document in so many may lie beyond the limit, which is then widened by SLACK.
 REJECTED_SHARE = 1 / 500
 SLACK = 1.5

@@ -23,7 +23,7 @@ SEED = 13
 # Share of the greatest possible entropy that the mix must reach, and how often a source may be repeated.
 EVENNESS = 0.95
 REPEATS = 4.0
-# Average documents in a block.
+# Documents that share a block, on average over all sources.
 BLOCK_DOCS = 2048
 # Midpoints evaluated in one job: three steps of bisection.
 MIDPOINTS = 7
@@ -98,21 +98,21 @@ def mix(docs: DataFrame, budget: float | None = None, evenness: float = EVENNESS
     power = exponent(filled, budget, evenness, repeats)
     scale = filled.agg(F.sum(F.pow(F.col("tokens") / F.lit(total or 1), F.lit(power)))).first()[0] or 1.0
     weight = F.pow(F.col("tokens") / F.lit(total or 1), F.lit(power)) / F.lit(scale)
-    plan = sizes.select(
-        F.col("mix_source").alias("s"), "tokens", F.when(F.col("tokens") > 0, weight).otherwise(0.0).alias("weight"),
-        F.ceil(F.col("docs") / BLOCK_DOCS).alias("blocks"))
-
-    # Blocks: few rows, so their order and running sums are cheap even for the largest source.
-    rows = rows.join(plan, F.col("mix_source") == F.col("s")).drop("s")
-    rows = rows.withColumn("mix_block", F.pmod("mix_place", F.col("blocks")))
-    share = F.col("weight") * F.lit(budget)
-    blocks = rows.groupBy("mix_source", "mix_block").agg(
-        F.sum("mix_tokens").alias("size"), F.first("tokens").alias("tokens"), F.first(share).alias("share"))
-    whole = F.floor(F.when(F.col("tokens") > 0, F.col("share") / F.col("tokens")).otherwise(1)).cast("int")
+    plan = sizes.select(F.col("mix_source").alias("s"), "tokens",
+                        F.when(F.col("tokens") > 0, weight).otherwise(0.0).alias("weight"))
+
+    # Blocks have few and short rows, so their order and running sums are cheap even for the largest source;
+    # texts move once, by source and block.
+    count = max(1, -(-(sizes.agg(F.sum("docs")).first()[0] or 0) // BLOCK_DOCS))
+    rows = rows.withColumn("mix_block", F.pmod("mix_place", F.lit(count)))
+    blocks = rows.groupBy("mix_source", "mix_block").agg(F.sum("mix_tokens").alias("size"))
+    blocks = blocks.join(plan, F.col("mix_source") == F.col("s"))
+    passes = F.when(F.col("tokens") > 0, F.round(F.col("weight") * F.lit(budget) / F.col("tokens"), 9)).otherwise(1.0)
+    whole = F.floor(passes).cast("int")
     last = Window.partitionBy("mix_source").orderBy(F.xxhash64(F.lit(SEED), "mix_block", whole), "mix_block")
     before = F.sum("size").over(last.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
-    blocks = blocks.select(F.col("mix_source").alias("s"), F.col("mix_block").alias("b"), whole.alias("whole"), "size",
-                           (F.col("share") - whole * F.col("tokens") - before).alias("rest")).checkpoint()
+    blocks = blocks.select("s", F.col("mix_block").alias("b"), "weight", passes.alias("passes"), whole.alias("whole"),
+                           "size", ((passes - whole) * F.col("tokens") - before).alias("rest")).checkpoint()
 
     # Only a source's last block is shared out by document.
     cut = blocks.where("rest > 0 and rest < size")
@@ -128,13 +128,13 @@ def mix(docs: DataFrame, budget: float | None = None, evenness: float = EVENNESS
     used = used.withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.greatest(uses, F.lit(0))))).where(
         F.col("mix_pass") < uses)
     # A pass takes an equal part of the whole mix; its blocks and their documents follow in random order.
-    passes = F.greatest(F.when(F.col("tokens") > 0, share / F.col("tokens")).otherwise(1.0), F.lit(1e-9))
+    passes = F.greatest("passes", F.lit(1e-9))
     spot = F.pmod(F.xxhash64(F.lit(SEED), "mix_block", "mix_pass"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     inside = F.pmod(F.xxhash64("mix_place", "mix_pass"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     length = F.least(F.lit(1.0), passes - F.col("mix_pass"))
-    at = (F.col("mix_pass") + length * F.pmod(spot + inside / F.col("blocks"), F.lit(1.0))) / passes
+    at = (F.col("mix_pass") + length * F.pmod(spot + inside / F.lit(float(count)), F.lit(1.0))) / passes
     return used.withColumn("mix_weight", F.col("weight")).withColumn("mix_at", at).drop(
-        "s", "b", "tokens", "weight", "blocks", "whole", "size", "rest", "upto", "mix_block", "mix_place")
+        "s", "b", "weight", "passes", "whole", "size", "rest", "upto", "mix_block", "mix_place")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
