@@ -127,7 +127,7 @@ def decode_example(buf: bytes, start: int = 0, end: int | None = None) -> dict[s
                     values = []
                     for bnum, bwire, blist in _fields(buf, *part):
                         if bnum == 1 and bwire == 2:
-                            values = [buf[s:e] for vn, vw, (s, e) in _fields(buf, *blist)
+                            values = [buf[slice(*value)] for vn, vw, value in _fields(buf, *blist)
                                       if vn == 1 and vw == 2]
             features[key.decode("utf-8")] = values
     return features

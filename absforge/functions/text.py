@@ -33,8 +33,6 @@ SEC_START, SEC_END = "<sec>", "</sec>"
 # Markers removed from the vocabulary after the frequency cap.
 VOCAB_DROPPED_MARKERS = (SENT_START, SENT_END, SEC_START, SEC_END)
 
-# Limit for the abbreviation list: it is a literal set inside every task's plan.
-MAX_ABBREVIATIONS = 10_000
 
 
 # A white-space run that is not already a single ' ': two or more characters, or one other
@@ -61,8 +59,6 @@ def rstrip_ws(col: Column) -> Column:
 def _exempt_word(piece: Column, abbreviations: Sequence[str]) -> Column:
     """True when the word ending ``piece`` (a candidate sentence) must not end a sentence."""
     abbrevs = sorted({a for a in abbreviations if a})
-    if len(abbrevs) > MAX_ABBREVIATIONS:
-        raise ValueError(f"abbreviation list too long ({len(abbrevs)} > {MAX_ABBREVIATIONS})")
     word = F.ltrim(F.rtrim(F.substring_index(piece, " ", -1), F.lit('")]')), F.lit('(["'))
     listed = (word.isin(*abbrevs) & word.endswith(".")) if abbrevs else F.lit(False)
     return listed | word.rlike(r"^\p{L}\.$")

@@ -65,7 +65,7 @@ def assign_shards(dataset: DataFrame, num_shards: int = 1000, key: Sequence[str]
            .select("split", "_bucket",
                    (F.col("_before") * num_shards / F.col("_total")).cast("long").cast("int")
                    .alias("shard")))
-    return keyed.join(F.broadcast(cum), ["split", "_bucket"]).drop("_bucket")
+    return keyed.join(cum, ["split", "_bucket"]).drop("_bucket")
 
 
 def parse_published_ids(published: DataFrame) -> DataFrame:

@@ -153,10 +153,9 @@ def journal_article_counts(fields: DataFrame) -> DataFrame:
 
 def vocabulary_coverage(by_split: DataFrame, vocab: DataFrame, cap: int) -> DataFrame:
     """Per split: tokens (markers <s>, </s>, <sec>, </sec> left out), out-of-vocabulary tokens
-    and their rate. The vocabulary has at most ``cap`` rows, which bounds its broadcast."""
+    and their rate. The vocabulary has at most ``cap`` rows."""
     counted = by_split.where(~F.col("token").isin(*tx.VOCAB_DROPPED_MARKERS))
-    known = F.broadcast(vocab.select("token", F.lit(True).alias("_known"))) if cap <= 2_000_000 \
-        else vocab.select("token", F.lit(True).alias("_known"))
+    known = vocab.select("token", F.lit(True).alias("_known"))
     joined = counted.join(known, "token", "left")
     return (joined.groupBy("split").agg(
         F.sum("freq").cast("long").alias("tokens"),

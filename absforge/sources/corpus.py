@@ -75,7 +75,7 @@ def article_files(files: DataFrame) -> DataFrame:
 
 def normalize_manifest_line(line: Column) -> Column:
     """Remove one trailing carriage return, then one leading './'; keep everything else."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.regexp_replace(no_cr, "^\\./", "")
 
 
@@ -96,5 +96,5 @@ def read_manifest_files(manifest: DataFrame, files: DataFrame) -> DataFrame:
 
 def abbreviations(spark: SparkSession, folder: str, table: str = "sentence_abbreviations") -> list[str]:
     """The abbreviation list: a small fixed configuration table, read as a Python list."""
-    rows = read_table(spark, folder, table).select("abbrev").distinct().limit(10_001).collect()
+    rows = read_table(spark, folder, table).select("abbrev").distinct().collect()
     return sorted(r.abbrev for r in rows if r.abbrev)

@@ -39,7 +39,7 @@ DEFAULT_BUCKETS = 1024
 ARTICLE_COLUMNS = ["pmc_id", "path", "modification_time", "abstract", "full_text",
                    "processed_abstract", "processed_full_text"]
 _KEY = ["pmc_id", "path", "modification_time"]
-_COMMIT = re.compile(r"^v(\d{6})$")
+_COMMIT = re.compile(r"^v(\d{6,})$")
 
 
 def committed_versions(store: str) -> list[int]:
