@@ -20,10 +20,17 @@ WS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
             + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
 
-# Marks a sentence boundary inside a string. XML 1.0 text cannot contain U+0001.
-BREAK = "\u0001"
+# Marks a sentence boundary inside a string. The only white space of normalized text is ' '.
+BREAK = "\n"
 # Stands in for an ellipsis while periods are split.
-_ELLIPSIS = "\u0002"
+_ELLIPSIS = "\t"
+
+# Abbreviations that do not end a sentence, for callers without a list of their own.
+DEFAULT_ABBREVIATIONS = (
+    "e.g.", "i.e.", "al.", "Fig.", "Figs.", "vs.", "Dr.", "approx.", "ca.", "cf.", "Eq.", "Eqs.",
+    "Ref.", "Refs.", "No.", "Nos.", "Tab.", "resp.", "Suppl.", "Prof.", "St.", "Inc.", "Ltd.", "Co.",
+    "Jan.", "Feb.", "Mar.", "Apr.", "Aug.", "Sept.", "Oct.", "Nov.", "Dec.",
+    "spp.", "sp.", "var.", "min.", "max.", "vol.", "pp.")
 
 # The six in-band structure markers of the marked text.
 SENT_START, SENT_END = "<s>", "</s>"
@@ -34,7 +41,6 @@ SEC_START, SEC_END = "<sec>", "</sec>"
 VOCAB_DROPPED_MARKERS = (SENT_START, SENT_END, SEC_START, SEC_END)
 
 
-
 # A white-space run that is not already a single ' ': two or more characters, or one other
 # white-space character. Lone spaces, by far the most common case, are left untouched.
 _WS_TO_COLLAPSE = WS + "{2,}|" + WS[:-1] + "&&[^ ]]"

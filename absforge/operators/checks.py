@@ -48,12 +48,13 @@ def incomplete_article_report(fields: DataFrame) -> DataFrame:
 def duplicate_pmc_ids(articles: DataFrame) -> DataFrame:
     """pmc ids carried by several complete articles, with sorted paths and whether all copies
     are byte-identical (same SHA-256 ``digest`` of the file, computed in the scan that fed the
-    parser: min equals max, a skew-safe partial aggregate)."""
-    return (articles.groupBy("pmc_id").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.array_sort(F.collect_list("path")).alias("paths"),
-        (F.min("digest") == F.max("digest")).alias("identical"))
+    parser: min equals max, a skew-safe partial aggregate). Paths are gathered for those ids only."""
+    repeated = (articles.groupBy("pmc_id").agg(
+        F.count(F.lit(1)).alias("files"), (F.min("digest") == F.max("digest")).alias("identical"))
         .where(F.col("files") > 1))
+    paths = (articles.join(repeated.select("pmc_id"), "pmc_id", "left_semi")
+             .groupBy("pmc_id").agg(F.array_sort(F.collect_list("path")).alias("paths")))
+    return repeated.join(paths, "pmc_id").select("pmc_id", "files", "paths", "identical")
 
 
 def manifest_check(manifest: DataFrame, files: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ Element names are compared with any namespace removed. Walks are iterative, so d
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
 
@@ -94,6 +95,36 @@ def section_fragments(section) -> list[dict]:
     return out
 
 
+_PROLOG = rb"\A(?:\xef\xbb\xbf)?(?>(?:\s+|<\?.*?\?>|<!--.*?-->)*)"
+_LITERAL = rb"(?:\"[^\"]*\"|'[^']*')"
+_EXTERNAL_DTD = re.compile(
+    rb"(" + _PROLOG + rb"<!DOCTYPE\s+[^\s>\[]+)\s+(?:PUBLIC\s+" + _LITERAL + rb"|SYSTEM)\s+" + _LITERAL, re.S)
+_ENCODING = re.compile(rb"\A<\?xml[^>]*?\sencoding\s*=\s*[\"']([A-Za-z0-9._-]+)[\"']")
+
+
+def _parse_xml(data: bytes | str):
+    parser = ET.XMLParser(target=ET.TreeBuilder(insert_comments=True, insert_pis=True))
+    parser.feed(data)
+    return parser.close()
+
+
+def read_xml(data: bytes):
+    """The root element of a document in any encoding Python knows.
+
+    The name of an external DTD is taken out first: the DTD is never read, and with its name there the
+    parser would let undefined entities in attributes pass.
+    """
+    data = _EXTERNAL_DTD.sub(rb"\1", data, count=1)
+    try:
+        return _parse_xml(data)
+    except (ValueError, LookupError):
+        declared = _ENCODING.match(data)
+        if not declared:
+            raise
+        # The parser itself reads single-byte encodings and Unicode only.
+        return _parse_xml(data.decode(declared[1].decode("ascii")))
+
+
 def parse_document(data: bytes | None) -> dict:
     """Parse one file's bytes into the parsed-row fields (without path)."""
     row = {"well_formed": False, "parse_error": None, "ids": None, "abstract_children": None,
@@ -102,9 +133,7 @@ def parse_document(data: bytes | None) -> dict:
         row["parse_error"] = "no content"
         return row
     try:
-        parser = ET.XMLParser(target=ET.TreeBuilder(insert_comments=True, insert_pis=True))
-        parser.feed(data)
-        root = parser.close()
+        root = read_xml(data)
     except ET.ParseError as exc:
         row["parse_error"] = f"not well-formed XML: {exc}"
         return row

@@ -96,14 +96,17 @@ def approx_length_quantiles(lengths: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def abstract_sentences(processed: DataFrame) -> DataFrame:
-    """One row per marked sentence of processed_abstract: the tokens strictly between '<s>' and
-    the next '</s>', with section and sentence positions."""
+    """One row per '<s>' of processed_abstract: the tokens strictly between it and the next '</s>',
+    with section and sentence positions. A literal '<s>' inside a sentence starts a row of its own."""
     padded = F.concat(F.lit(" "), F.col("processed_abstract"), F.lit(" "))
     sections = F.split(padded, r" <sec>(?= )")
     rows = processed.select("path", F.posexplode(F.slice(sections, 2, 1 << 30))
                             .alias("section_idx", "_sec"))
-    sentences = F.split(F.concat(F.col("_sec"), F.lit(" ")), r" <s>(?= )")
-    rows = rows.select("path", "section_idx", F.posexplode(F.slice(sentences, 2, 1 << 30))
+    pieces = F.slice(F.split(F.concat(F.col("_sec"), F.lit(" ")), r" <s>(?= )"), 2, 1 << 30)
+    sentences = F.transform(pieces, lambda piece, i: F.when(
+        F.contains(F.concat(piece, F.lit(" ")), F.lit(" </s> ")), piece)
+        .otherwise(F.array_join(F.slice(pieces, i + 1, F.lit(1 << 30)), " <s>")))
+    rows = rows.select("path", "section_idx", F.posexplode(sentences)
                        .alias("sentence_idx", "_sent"))
     body = F.regexp_replace(F.concat(F.lit(" "), F.col("_sent")), r" </s>( .*)?$", "")
     return rows.select("path", F.col("section_idx").cast("int"),
@@ -182,13 +185,7 @@ def corpus_file_summary(files: DataFrame) -> DataFrame:
         F.max("modification_time").alias("last_modified"))
 
 
-def approx_distinct_tokens(by_split_tokens: DataFrame, exact_below: int = 5_000) -> DataFrame:
-    """Distinct tokens per split from HyperLogLog++ (1% relative error); splits whose estimate
-    is small are recounted exactly, so small splits are never off."""
-    est = by_split_tokens.groupBy("split").agg(
-        F.approx_count_distinct("token", 0.01).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("split")
-    exact = (by_split_tokens.join(F.broadcast(small), "split")
-             .groupBy("split").agg(F.countDistinct("token").alias("_exact")))
-    return (est.join(exact, "split", "left")
-            .select("split", F.coalesce("_exact", "_est").cast("double").alias("distinct_tokens")))
+def approx_distinct_tokens(by_split_tokens: DataFrame) -> DataFrame:
+    """Distinct tokens per split from a theta sketch: exact for small splits, about 1% off for large."""
+    return by_split_tokens.groupBy("split").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("token", 14)).cast("double").alias("distinct_tokens"))

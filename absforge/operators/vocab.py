@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from absforge.functions import text as tx
 from absforge.operators.ranking import with_global_rank
-from absforge.session import ship_package
+from absforge.session import materialize, ship_package
 
 DEFAULT_CAP = 200_000
 # Tokens gathered before each counting step of the frequent-token summary.
@@ -115,7 +115,8 @@ def approx_token_counts(dataset: DataFrame, support: float = 1e-4,
     capacity = int(1 / error) + 1
     tokens = article_tokens(dataset.where(F.col("split") == split))
     ship_package(dataset.sparkSession)
-    summaries = tokens.mapInArrow(_misra_gries(capacity), "token string, est long, seen long")
+    summaries = materialize(
+        tokens.mapInArrow(_misra_gries(capacity), "token string, est long, seen long"))
     total = summaries.agg(F.sum("seen").alias("total")).withColumn("_one", F.lit(1))
     merged = (summaries.where(F.col("token").isNotNull()).groupBy("token")
               .agg(F.sum("est").alias("est_freq")).withColumn("_one", F.lit(1)))

@@ -13,7 +13,12 @@ Command line::
         [--abbreviations TABLE] [--manifest MANIFEST]
 
 CORPUS is a directory tree of article files or a Parquet listing (path, modification_time,
-length, content).
+length, content). MANIFEST is a Parquet table (line_no, path) or text with one path per line, such
+as the ``filelist`` of an earlier build.
+
+Each build writes into a new folder ``OUT/v-<id>``. Once all of it is there, the small file
+``OUT/_current`` is set to that folder's name, so readers see the old dataset or the new one, and
+nothing that an earlier or stopped build left behind belongs to it.
 """
 
 from __future__ import annotations
@@ -28,10 +33,11 @@ from pyspark.sql import functions as F
 
 from absforge.operators import splits as sp
 from absforge.operators import vocab as vc
+from absforge.functions.text import DEFAULT_ABBREVIATIONS
 from absforge.operators.extract import extract_articles
 from absforge.operators.tokenize import tokenize_articles
-from absforge.session import work_dir
-from absforge.sources import corpus
+from absforge.session import materialize
+from absforge.sources import corpus, folder
 from absforge.sources import shards as sh
 
 DEFAULT_SHARDS = 1000
@@ -47,22 +53,9 @@ def process_articles(files: DataFrame, abbreviations: Sequence[str]) -> DataFram
                              abbreviations)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Stage a DataFrame as Parquet in the shared checkpoint folder and read it back.
-
-    This cuts lineage like a reliable checkpoint (it survives lost executors), and being
-    columnar, each consumer reads only its columns: the id lists and the shard assignment never
-    touch the article texts.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def write_file_list(files: DataFrame, out: str) -> None:
     """Article paths as text lines under ``out/filelist``."""
-    corpus.list_article_files(files).write.mode("overwrite").text(f"{out}/filelist")
+    corpus.list_article_files(files).write.text(f"{out}/filelist")
 
 
 def write_vocab(vocab: DataFrame, out: str) -> None:
@@ -90,7 +83,7 @@ def write_vocab(vocab: DataFrame, out: str) -> None:
 def write_split_ids(dataset: DataFrame, out: str) -> None:
     """'pmc<id>' lines, one listing folder per split: ``out/ids/split=<split>/``."""
     (dataset.select("split", F.concat(F.lit("pmc"), F.col("pmc_id")).alias("line"))
-     .write.mode("overwrite").partitionBy("split").text(f"{out}/ids"))
+     .write.partitionBy("split").text(f"{out}/ids"))
 
 
 def shard_rows(dataset: DataFrame, num_shards: int, key: Sequence[str] = ("path",)) -> DataFrame:
@@ -104,61 +97,80 @@ def shard_rows(dataset: DataFrame, num_shards: int, key: Sequence[str] = ("path"
 
 def write_examples(dataset: DataFrame, out: str, num_shards: int = DEFAULT_SHARDS,
                    key: Sequence[str] = ("path",)) -> None:
-    """Write each non-empty (split, shard) as ``out/chunked/<split>/<split>-<shard>.bin``,
-    replacing earlier shards of the three splits."""
+    """Write each non-empty (split, shard) as ``out/chunked/<split>/<split>-<shard>.bin``."""
     sh.write_shards(shard_rows(dataset, num_shards, key), out)
 
 
-DATASET_POINTER = "_current"
+CURRENT = "_current"
+
+
+def new_version() -> str:
+    """The name of a folder for one version of an output."""
+    return f"v-{uuid.uuid4().hex}"
+
+
+def publish(root: str, version: str) -> None:
+    """Make a finished version the current one, by an atomic rename of the file that names it."""
+    fs, pointer = _fs(f"{root.rstrip('/')}/{CURRENT}")
+    staged = f"{pointer}.{uuid.uuid4().hex}.tmp"
+    with fs.open_output_stream(staged) as out:
+        out.write(version.encode("utf-8"))
+    fs.move(staged, pointer)
+
+
+def current(root: str) -> str:
+    """The folder of the current version below ``root``."""
+    root = root.rstrip("/")
+    fs, pointer = _fs(f"{root}/{CURRENT}")
+    with fs.open_input_stream(pointer) as src:
+        return f"{root}/{src.read().decode('utf-8').strip()}"
 
 
 def write_dataset_table(dataset: DataFrame, table_path: str) -> str:
     """Processed articles partitioned by split, replacing the table as a whole.
 
-    Each write goes to a new version folder; when it has fully committed, the small pointer file
-    ``_current`` is replaced by an atomic rename, so readers of :func:`read_dataset_table` see the
-    old rows or the new rows, never a mix. Earlier versions stay for readers still on them.
-    Returns the version folder name.
+    Readers of :func:`read_dataset_table` see the old rows or the new rows, never a mix. Earlier
+    versions stay for readers still on them. Returns the version folder name.
     """
-    version = f"v-{uuid.uuid4().hex}"
+    version = new_version()
     root = table_path.rstrip("/")
     (dataset.select("path", "pmc_id", "split", "processed_abstract", "processed_full_text")
      .write.partitionBy("split").parquet(f"{root}/{version}"))
-    fs, pointer = _fs(f"{root}/{DATASET_POINTER}")
-    staged = f"{pointer}.{uuid.uuid4().hex}.tmp"
-    with fs.open_output_stream(staged) as out:
-        out.write(version.encode("utf-8"))
-    fs.move(staged, pointer)
+    publish(root, version)
     return version
 
 
 def read_dataset_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current version of a table written by :func:`write_dataset_table`."""
-    root = table_path.rstrip("/")
-    fs, pointer = _fs(f"{root}/{DATASET_POINTER}")
-    with fs.open_input_stream(pointer) as src:
-        version = src.read().decode("utf-8").strip()
-    return spark.read.parquet(f"{root}/{version}")
+    return spark.read.parquet(current(table_path))
 
 
 def build_from_articles(processed: DataFrame, out: str, num_shards: int = DEFAULT_SHARDS,
                         cap: int = vc.DEFAULT_CAP, key: Sequence[str] = ("path",),
-                        split_rows: DataFrame | None = None) -> DataFrame:
-    """Split (or take ``split_rows``), materialize once, write vocabulary, id lists, shards;
-    return (split, articles)."""
+                        split_rows: DataFrame | None = None,
+                        listing: DataFrame | None = None) -> DataFrame:
+    """Split (or take ``split_rows``), materialize once, write the file list (if given the files),
+    vocabulary, id lists and shards, publish them; return (split, articles)."""
+    version = new_version()
+    target = f"{out.rstrip('/')}/{version}"
     dataset = split_rows if split_rows is not None else sp.split_dataset(processed)
     dataset = materialize(dataset)
-    write_vocab(vc.build_vocab(vc.count_tokens(dataset), cap), out)
-    write_split_ids(dataset, out)
-    write_examples(dataset, out, num_shards, key)
+    write_vocab(vc.build_vocab(vc.count_tokens(dataset), cap), target)
+    write_split_ids(dataset, target)
+    write_examples(dataset, target, num_shards, key)
+    if listing is not None:
+        write_file_list(listing, target)
+    publish(out, version)
     return dataset.groupBy("split").agg(F.count(F.lit(1)).alias("articles"))
 
 
 def build_dataset(files: DataFrame, out: str, abbreviations: Sequence[str],
-                  num_shards: int = DEFAULT_SHARDS, cap: int = vc.DEFAULT_CAP) -> DataFrame:
-    """The whole build from a file table; returns (split, articles)."""
-    write_file_list(files, out)
-    return build_from_articles(process_articles(files, abbreviations), out, num_shards, cap)
+                  num_shards: int = DEFAULT_SHARDS, cap: int = vc.DEFAULT_CAP,
+                  listing: DataFrame | None = None) -> DataFrame:
+    """The whole build from a file table; returns (split, articles). ``listing`` names the same files
+    where that is cheaper to read than ``files``."""
+    return build_from_articles(process_articles(files, abbreviations), out, num_shards, cap,
+                               listing=files if listing is None else listing)
 
 
 def build_dataset_from_manifest(manifest: DataFrame, files: DataFrame, out: str,
@@ -186,10 +198,33 @@ def build_dataset_published_split(files: DataFrame, published: DataFrame, out: s
                                split_rows=rows)
 
 
-def _read_files(spark: SparkSession, location: str) -> DataFrame:
-    if location.endswith(".parquet"):
-        return corpus.spread(spark.read.parquet(location))
-    return corpus.read_corpus_dir(spark, location)
+def read_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """(line_no, path) of a Parquet manifest, or of text with one path per line."""
+    if location.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(location)
+    lines = spark.read.option("lineSep", "\n").text(location)
+    return lines.select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("path"))
+
+
+def build(spark: SparkSession, source: str, out: str, num_shards: int = DEFAULT_SHARDS,
+          cap: int = vc.DEFAULT_CAP, abbreviations: Sequence[str] = DEFAULT_ABBREVIATIONS,
+          manifest: str | None = None) -> DataFrame:
+    """Build from a folder of article files or a Parquet listing, all of it or what a manifest names."""
+    if source.rstrip("/").endswith(".parquet"):
+        listing = files = corpus.spread(spark.read.parquet(source))
+    else:
+        listing = folder.list_files(spark, source)
+        wanted = corpus.article_files(listing)
+        if manifest:
+            lines = read_manifest(spark, manifest).select(
+                corpus.normalize_manifest_line(F.col("path")).alias("path"))
+            wanted = listing.join(lines.distinct(), "path", "left_semi")
+        files = folder.with_content(wanted.select(*listing.columns), source)
+    if manifest:
+        # Line numbers are staged, so that every later step sees the same ones.
+        return build_dataset_from_manifest(materialize(read_manifest(spark, manifest)), files, out,
+                                           abbreviations, num_shards, cap)
+    return build_dataset(files, out, abbreviations, num_shards, cap, listing)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -199,23 +234,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("-np", "--num_partitions", type=int, default=DEFAULT_SHARDS,
                         help="number of shards per split (default 1000)")
     parser.add_argument("--cap", type=int, default=vc.DEFAULT_CAP, help="vocabulary cap")
-    parser.add_argument("--abbreviations", help="Parquet table with an 'abbrev' column")
-    parser.add_argument("--manifest", help="Parquet manifest (line_no, path) to build from")
+    parser.add_argument("--abbreviations",
+                        help="Parquet table with an 'abbrev' column, in place of the built-in list")
+    parser.add_argument("--manifest", help="files to build from: Parquet (line_no, path) or text")
     args = parser.parse_args(argv)
 
     from absforge.session import build_session
     spark = build_session()
-    abbrevs: list[str] = []
+    abbrevs = DEFAULT_ABBREVIATIONS
     if args.abbreviations:
-        abbrevs = sorted(r.abbrev for r in spark.read.parquet(args.abbreviations)
-                         .select("abbrev").distinct().collect())
-    files = _read_files(spark, args.input_path)
-    if args.manifest:
-        counts = build_dataset_from_manifest(spark.read.parquet(args.manifest), files,
-                                             args.output_path, abbrevs, args.num_partitions,
-                                             args.cap)
-    else:
-        counts = build_dataset(files, args.output_path, abbrevs, args.num_partitions, args.cap)
+        abbrevs = [r.abbrev for r in spark.read.parquet(args.abbreviations).select("abbrev")
+                   .distinct().collect() if r.abbrev]
+    counts = build(spark, args.input_path, args.output_path, args.num_partitions, args.cap, abbrevs,
+                   args.manifest)
     for row in counts.orderBy("split").collect():
         print(f"{row.split}\t{row.articles}")
 

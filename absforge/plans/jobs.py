@@ -85,10 +85,11 @@ def shard_files_of(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- scans
 
 def list_article_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Article paths of the corpus, written as a text manifest and read back."""
-    out = work_dir(spark, "filelist")
-    bd.write_file_list(corpus.read_corpus_table(spark, data_dir), out)
-    return spark.read.text(f"{out}/filelist").select(F.col("value").alias("path"))
+    """Article paths of the corpus, also written as a text manifest. A path with a line break takes two
+    lines there and one row here."""
+    files = corpus.read_corpus_table(spark, data_dir)
+    bd.write_file_list(files, work_dir(spark, "filelist"))
+    return corpus.list_article_files(files)
 
 
 def read_article_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +209,8 @@ def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = sp.split_dataset(articles_of(spark, data_dir))
+    # The bucket sizes and the rows both come from this small table.
+    d = bd.materialize(sp.split_dataset(articles_of(spark, data_dir)).select("path", "split"))
     return sp.assign_shards(d, bd.DEFAULT_SHARDS).select("path", "split", "shard")
 
 
@@ -274,9 +276,7 @@ def approx_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Staged once: the sketch and the exact recount of small splits both read the tokens.
-    dataset = bd.materialize(dataset_of(spark, data_dir))
-    return st.approx_distinct_tokens(vc.article_tokens(dataset, "split"))
+    return st.approx_distinct_tokens(vc.article_tokens(dataset_of(spark, data_dir), "split"))
 
 
 # --------------------------------------------------------------------------- statistics
@@ -358,7 +358,7 @@ def duplicate_pmc_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_files(files, keep=["digest"])
     articles = ex.filter_complete_articles(
         ex.article_fields(parsed, abbreviations_of(spark, data_dir), keep=["digest"]))
-    return ck.duplicate_pmc_ids(articles)
+    return ck.duplicate_pmc_ids(bd.materialize(articles.select("pmc_id", "path", "digest")))
 
 
 def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,9 +470,7 @@ def write_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_dataset_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "dataset")
-    dataset = dataset_of(spark, data_dir)
-    bd.write_dataset_table(dataset, out)
-    bd.write_dataset_table(dataset, out)
+    bd.write_dataset_table(dataset_of(spark, data_dir), out)
     return bd.read_dataset_table(spark, out).select("path", "pmc_id", "split",
                                                     "processed_abstract", "processed_full_text")
 
@@ -501,17 +499,17 @@ def examples_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "round-trip")
     files = files_of(spark, data_dir)
     abbrevs = abbreviations_of(spark, data_dir)
-    bd.build_dataset(files, out, abbrevs)
-    written = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "*.bin").load(f"{out}/chunked")
-               .select(corpus.relative_path(spark, out).alias("path"), "content"))
-    parts = [sh.read_examples(written, f"chunked/{s}/*.bin").withColumn("split", F.lit(s))
-             for s in sp.SPLITS]
-    read = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    expected = sp.split_dataset(bd.process_articles(files, abbrevs)).select(
-        "split", F.col("processed_full_text").alias("article"),
-        F.col("processed_abstract").alias("abstract"))
-    return compare_pairs(expected, read.select("split", "article", "abstract"))
+    dataset = bd.materialize(sp.split_dataset(bd.process_articles(files, abbrevs)))
+    bd.build_from_articles(dataset, out, split_rows=dataset)
+    expected = dataset.select("split", F.col("processed_full_text").alias("article"),
+                              F.col("processed_abstract").alias("abstract"))
+    return compare_pairs(expected, examples_of(spark, bd.current(out)))
+
+
+def examples_of(spark: SparkSession, folder: str) -> DataFrame:
+    """(split, article, abstract) of every record in the shards of a build, read record by record."""
+    return sh.read_shard_files(spark, folder, "chunked/*/*.bin").select(
+        sh.split_of_path(F.col("path")).alias("split"), "article", "abstract")
 
 
 def compare_pairs(expected: DataFrame, read: DataFrame) -> DataFrame:

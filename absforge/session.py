@@ -12,7 +12,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; callers may override any of them.
 RECOMMENDED_CONF = {
@@ -60,6 +60,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + "/work/" + name + "-" + uuid.uuid4().hex[:12]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Stage a DataFrame as Parquet in the shared checkpoint folder and read it back.
+
+    This cuts lineage like a reliable checkpoint (it survives lost executors), and being
+    columnar, each consumer reads only its columns.
+    """
+    path = work_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(uri: str) -> str:
     """Strip a 'file:' scheme so a local path can be handed to Python file APIs."""
     if uri.startswith("file://"):

@@ -38,16 +38,6 @@ def read_corpus_table(spark: SparkSession, folder: str, table: str = "nxml_files
     return read_table(spark, folder, table)
 
 
-def read_corpus_dir(spark: SparkSession, root: str) -> DataFrame:
-    """Scan a corpus directory tree with the binaryFile source, paths made relative to root.
-
-    Spark's file sources skip names starting with '.' or '_'; use a manifest for those.
-    """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root))
-    return files.select(relative_path(spark, root).alias("path"),
-                        F.col("modificationTime").alias("modification_time"), "length", "content")
-
-
 def relative_path(spark: SparkSession, root: str, path: str = "path") -> Column:
     """A file source's fully qualified ``path`` made relative to ``root``."""
     jvm = spark.sparkContext._jvm

@@ -7,10 +7,9 @@ row, Arrow batch by Arrow batch.
 Writing goes through the ``absforge_shards`` Python data source. Each task streams its rows,
 grouped by (split, shard), into files under a staging folder of this write; the commit on the Spark driver
 moves every finished file to ``chunked/<split>/<split>-<shard>.bin`` only after all tasks have
-succeeded, so no half-written file ever appears under a final name. In overwrite mode the commit
-also retires the earlier shards of the owned splits (only names of this format:
-``<split>-<n>.bin`` and their hidden partial ``.<split>-<n>.bin*`` files). An aborted write only
-removes its own staging folder.
+succeeded, so no half-written file ever appears under a final name. Files of earlier writes stay: a
+set of shards is replaced by writing the new one into a new folder. A write removes nothing but its
+own staging folder.
 """
 
 from __future__ import annotations
@@ -196,13 +195,11 @@ def filesystem(uri: str):
 
 
 class ShardWriter(DataSourceArrowWriter):
-    def __init__(self, root: str, run_id: str, splits: list[str], overwrite: bool,
-                 tag: str = ""):
+    def __init__(self, root: str, run_id: str, splits: list[str], tag: str = ""):
         self.root = root.rstrip("/")
         self.tag = tag
         self.run_id = run_id
         self.splits = splits
-        self.overwrite = overwrite
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> ShardFiles:
         fs, root = filesystem(self.root)
@@ -250,16 +247,6 @@ class ShardWriter(DataSourceArrowWriter):
         # Renames are independent I/O calls (copies on object stores): run them concurrently.
         with ThreadPoolExecutor(max_workers=_COMMIT_THREADS) as pool:
             list(pool.map(lambda item: fs.move(item[1], item[0]), finals.items()))
-            if self.overwrite:
-                stale = []
-                for split in self.splits:
-                    ours = re.compile(r"^\.?" + re.escape(split) + r"-[0-9]+\.bin(\..*)?$")
-                    listing = fs.get_file_info(pafs.FileSelector(f"{root}/chunked/{split}",
-                                                                 allow_not_found=True))
-                    stale.extend(info.path for info in listing
-                                 if info.type == pafs.FileType.File
-                                 and ours.match(info.base_name) and info.path not in finals)
-                list(pool.map(fs.delete_file, stale))
         if fs.get_file_info(staging).type != pafs.FileType.NotFound:
             fs.delete_dir(staging)
 
@@ -320,7 +307,7 @@ class ShardReader(DataSourceReader):
 class ShardDataSource(DataSource):
     """Binary example shards as a Spark data source.
 
-    Write: ``df.write.format("absforge_shards").option("path", out).save()`` with
+    Write: ``df.write.format("absforge_shards").mode("append").option("path", out).save()`` with
     (split, shard, article, abstract) rows. Read: ``spark.read.format("absforge_shards")
     .option("path", root).option("pattern", "chunked/train/*.bin").load()`` gives
     (path, record_idx, article, abstract), paths relative to ``root``.
@@ -337,9 +324,11 @@ class ShardDataSource(DataSource):
         return ShardReader(self.options["path"], self.options.get("pattern", "chunked/*/*.bin"))
 
     def writer(self, schema, overwrite: bool) -> ShardWriter:
+        if overwrite:
+            raise ValueError("earlier shards are not removed: append, or write into a new folder")
         splits = [s for s in self.options.get("splits", "train,val,test").split(",") if s]
         return ShardWriter(self.options["path"], self.options.get("run_id") or uuid.uuid4().hex,
-                           splits, overwrite, self.options.get("tag", ""))
+                           splits, self.options.get("tag", ""))
 
 
 def register(spark: SparkSession) -> None:
@@ -357,7 +346,7 @@ def read_shard_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
 
 def write_shards(shards: DataFrame, out: str, splits: tuple[str, ...] = ("train", "val", "test"),
-                 overwrite: bool = True, tag: str = "") -> None:
+                 tag: str = "") -> None:
     """Write (split, shard, article, abstract) rows as shard files under ``out``, named
     ``chunked/<split>/<split>-<tag><shard>.bin``.
 
@@ -369,6 +358,6 @@ def write_shards(shards: DataFrame, out: str, splits: tuple[str, ...] = ("train"
                  .repartition(n, "split", "shard")
                  .sortWithinPartitions("split", "shard", "_key")
                  .drop("_key"))
-    (clustered.write.format(ShardDataSource.name()).mode("overwrite" if overwrite else "append")
+    (clustered.write.format(ShardDataSource.name()).mode("append")
      .option("path", out).option("splits", ",".join(splits)).option("tag", tag)
      .option("run_id", uuid.uuid4().hex).save())

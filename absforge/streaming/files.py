@@ -24,6 +24,7 @@ from absforge.operators import splits as sp
 from absforge.operators import vocab as vc
 from absforge.operators.extract import extract_articles
 from absforge.operators.tokenize import tokenize_articles
+from absforge.session import materialize
 from absforge.sources import corpus
 from absforge.sources import shards as sh
 
@@ -96,8 +97,8 @@ def write_examples_stream(files: DataFrame, abbreviations: Sequence[str], out: s
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         from absforge.plans.build import shard_rows
-        rows = shard_rows(batch, shards_per_batch)
-        sh.write_shards(rows, out, overwrite=False, tag=f"b{batch_id:06d}-")
+        rows = shard_rows(materialize(batch), shards_per_batch)
+        sh.write_shards(rows, out, tag=f"b{batch_id:06d}-")
 
     writer = dataset.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)

@@ -6,10 +6,11 @@ that wrote the partition), plus one commit marker per merge::
 
     <store>/articles/bucket=<b>/v=<n>/   pmc_id, path, modification_time, abstract, full_text, ...
     <store>/counts/bucket=<b>/v=<n>/     token, freq      (training tokens of that bucket)
+    <store>/_commits/v<n>.started        written first: number n is taken
     <store>/_commits/v<n>                written last: merge n is visible
 
-A merge rewrites only the buckets its batch touches, as new ``v`` partitions (dynamic partition
-overwrite, so a rerun of a stopped merge replaces its own half-written partitions). Readers take,
+A merge rewrites only the buckets its batch touches, as new ``v`` partitions. A merge that stops
+half-way keeps its number, so no later merge can make its partitions visible. Readers take,
 per bucket, the partition of the latest committed merge: a table of at most ``buckets`` rows,
 broadcast, which also prunes the scan to those partitions. Cost therefore grows with the batch,
 not with the stored table.
@@ -39,14 +40,25 @@ DEFAULT_BUCKETS = 1024
 ARTICLE_COLUMNS = ["pmc_id", "path", "modification_time", "abstract", "full_text",
                    "processed_abstract", "processed_full_text"]
 _KEY = ["pmc_id", "path", "modification_time"]
-_COMMIT = re.compile(r"^v(\d{6,})$")
+_COMMIT = re.compile(r"^v(\d+)(\.started)?$")
 
 
-def committed_versions(store: str) -> list[int]:
-    """Merges whose commit marker exists, ascending."""
+def _markers(store: str) -> list[re.Match]:
     fs, root = filesystem(f"{store.rstrip('/')}/_commits")
     infos = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
-    return sorted(int(m.group(1)) for i in infos if (m := _COMMIT.match(i.base_name)))
+    return [m for i in infos if (m := _COMMIT.match(i.base_name))]
+
+
+def _mark(store: str, name: str) -> None:
+    fs, marker = filesystem(f"{store.rstrip('/')}/_commits/{name}")
+    fs.create_dir(marker.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(marker):
+        pass
+
+
+def committed_versions(store: str) -> list[int]:
+    """Merges whose commit marker exists, ascending."""
+    return sorted(int(m.group(1)) for m in _markers(store) if not m.group(2))
 
 
 def _exists(store: str, table: str) -> bool:
@@ -84,8 +96,7 @@ def _train_tokens(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def _write(df: DataFrame, store: str, table: str, version: int) -> None:
-    (df.withColumn("v", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    (df.withColumn("v", F.lit(version)).write.mode("append")
      .partitionBy("bucket", "v").parquet(f"{store.rstrip('/')}/{table}"))
 
 
@@ -94,7 +105,8 @@ def merge_batch(spark: SparkSession, store: str, batch_files: DataFrame,
     """Merge one batch of files (path, modification_time, content, ...) into the store;
     returns the number of the committed merge."""
     versions = committed_versions(store)
-    version = (versions[-1] if versions else 0) + 1
+    version = max((int(m.group(1)) for m in _markers(store)), default=0) + 1
+    _mark(store, f"v{version:06d}.started")
     processed = process_articles(batch_files, abbreviations)
     # The parsed batch feeds the merge three times; parse it once.
     incoming = materialize(
@@ -128,8 +140,5 @@ def merge_batch(spark: SparkSession, store: str, batch_files: DataFrame,
 
     _write(winners.select("bucket", *ARTICLE_COLUMNS), store, "articles", version)
     _write(counts, store, "counts", version)
-    fs, marker = filesystem(f"{store.rstrip('/')}/_commits/v{version:06d}")
-    fs.create_dir(marker.rsplit("/", 1)[0], recursive=True)
-    with fs.open_output_stream(marker):
-        pass
+    _mark(store, f"v{version:06d}")
     return version

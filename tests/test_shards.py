@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from absforge.functions import codec
-from absforge.sources import corpus
+from absforge.sources import corpus, folder
 from absforge.sources import shards as sh
 
 
@@ -42,7 +42,7 @@ def listing(root):
     return out
 
 
-def test_writer_replaces_own_shards_only(spark):
+def test_writer_leaves_other_files(spark):
     out = tempfile.mkdtemp(prefix="absforge-shards-")
     rows = [("train", i % 3, f"article {i}", f"abstract {i}", f"k{i}") for i in range(7)] + \
         [("val", 0, "a v", "b v", "kv")]
@@ -56,11 +56,12 @@ def test_writer_replaces_own_shards_only(spark):
     with open(os.path.join(out, "chunked/train/.train-7.bin.tmp"), "wb") as fh:
         fh.write(b"\x01")
     sh.write_shards(df.where(F.col("shard") == 1), out)
-    assert listing(out) == {"chunked/train/train-1.bin", "chunked/train/notes.txt"}
+    assert listing(out) == {"chunked/train/train-0.bin", "chunked/train/train-1.bin", "chunked/train/train-2.bin",
+                            "chunked/val/val-0.bin", "chunked/train/notes.txt", "chunked/train/.train-7.bin.tmp"}
     with open(os.path.join(out, "chunked/train/train-1.bin"), "rb") as fh:
         recs = list(codec.iter_records("train-1.bin", fh.read()))
     assert sorted(r[2] for r in recs) == ["article 1", "article 4"]
-    sh.write_shards(df.where(F.col("split") == "val"), out, overwrite=False, tag="b000001-")
+    sh.write_shards(df.where(F.col("split") == "val"), out, tag="b000001-")
     assert "chunked/val/val-b000001-0.bin" in listing(out)
 
 
@@ -71,7 +72,7 @@ def test_reader_source_streams_records(spark):
     sh.write_shards(df, out)
     got = sh.read_shard_files(spark, out, "chunked/train/*.bin").collect()
     assert sorted((r.article, r.abstract) for r in got) == sorted((a, b) for _, _, a, b, _ in rows)
-    files = corpus.read_corpus_dir(spark, out)
+    files = folder.with_content(folder.list_files(spark, out), out)
     assert sorted(tuple(r) for r in got) == \
         sorted(tuple(r) for r in sh.decode_shards(files).collect())
     # A made-up cut file: the reader names the file and the offset of the cut record.

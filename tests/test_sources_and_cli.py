@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+from absforge.functions.text import DEFAULT_ABBREVIATIONS
 from absforge.plans import build as bd
-from absforge.sources import corpus
+from absforge.sources import corpus, folder
+from absforge.sources import shards as sh
 
 from test_golden import ARTICLE
 
@@ -17,6 +19,10 @@ def make_tree(root):
         "J_Two/a2.pdf": b"%PDF-1.4 made up",
         "J_Two/B.NXML": ARTICLE,
         "notes.txt": b"made up",
+        # Hidden and empty article files count like any other.
+        "_b.nxml": ARTICLE.replace(b">123<", b">789<"),
+        ".c.nxml": b"",
+        "_j/d.nxml": b"",
     }
     for rel, data in docs.items():
         full = os.path.join(root, rel)
@@ -25,23 +31,44 @@ def make_tree(root):
             fh.write(data)
 
 
-def test_directory_scan_and_cli(spark, sf001):
+ARTICLES = [".c.nxml", "J_One/a1.nxml", "J_Two/suppl/a2.nxml", "_b.nxml", "_j/d.nxml"]
+
+
+def test_directory_scan_and_cli(spark):
     root = tempfile.mkdtemp(prefix="absforge-corpus-")
     make_tree(root)
-    files = corpus.read_corpus_dir(spark, root)
-    assert sorted(r.path for r in corpus.list_article_files(files).collect()) == \
-        ["J_One/a1.nxml", "J_Two/suppl/a2.nxml"]
+    files = folder.list_files(spark, root)
+    assert sorted(r.path for r in corpus.list_article_files(files).collect()) == ARTICLES
+    contents = {r.path: (r.length, bytes(r.content)) for r in folder.with_content(files, root).collect()}
+    assert len(contents) == 8
+    assert contents["notes.txt"] == (7, b"made up") and contents[".c.nxml"] == (0, b"")
     out = tempfile.mkdtemp(prefix="absforge-out-")
-    bd.main(["-i", root, "-o", out, "-np", "4",
-             "--abbreviations", f"{sf001}/sentence_abbreviations.parquet"])
-    listing = sorted(r.value for r in spark.read.text(f"{out}/filelist").collect())
-    assert listing == ["J_One/a1.nxml", "J_Two/suppl/a2.nxml"]
+    bd.main(["-i", root, "-o", out, "-np", "4"])
+    first = bd.current(out)
+    check_build(spark, first)
+    # Again from the text listing just written, into a folder with made-up leftovers of stopped runs.
+    for name in ("_staging-1/train/train-0.bin.x", "_vocab-1/part-0", "chunked/train/train-b000001-0.bin"):
+        os.makedirs(os.path.dirname(f"{out}/{name}"), exist_ok=True)
+        open(f"{out}/{name}", "w").close()
+    bd.main(["-i", root, "-o", out, "-np", "4", "--manifest", f"{first}/filelist"])
+    assert bd.current(out) != first
+    check_build(spark, bd.current(out), with_list=False)
+
+
+def check_build(spark, out, with_list=True):
+    if with_list:
+        assert sorted(r.value for r in spark.read.text(f"{out}/filelist").collect()) == ARTICLES
     assert os.path.isfile(f"{out}/vocab")
     ids = sorted(r.value for r in spark.read.text(f"{out}/ids").collect())
-    assert ids == ["pmc123", "pmc456"]
+    assert ids == ["pmc123", "pmc456", "pmc789"]
     written = [os.path.join(d, n) for d, _, names in os.walk(f"{out}/chunked") for n in names]
-    assert len(written) == 2 and all(w.endswith(".bin") for w in written)
-    assert not [n for n in os.listdir(out) if n.startswith("_")]
+    assert 1 <= len(written) <= 3 and all(w.endswith(".bin") for w in written)
+    assert sh.read_shard_files(spark, out, "chunked/*/*.bin").count() == 3
+    assert set(os.listdir(out)) == {"vocab", "ids", "chunked"} | ({"filelist"} if with_list else set())
+
+
+def test_built_in_abbreviations_are_the_listed_ones(spark, sf001):
+    assert sorted(DEFAULT_ABBREVIATIONS) == corpus.abbreviations(spark, sf001)
 
 
 def test_dataset_table_switches_versions(spark, sf001):
@@ -64,4 +91,4 @@ def test_cli_from_listing_and_manifest(spark, sf001, capsys):
     from absforge.plans import jobs
     want = {r.split: str(r.articles) for r in jobs.build_dataset_from_manifest(spark, sf001).collect()}
     assert printed == want
-    assert os.path.isfile(f"{out}/vocab")
+    assert os.path.isfile(f"{bd.current(out)}/vocab")
