@@ -111,22 +111,13 @@ def test_lengths_and_statistics(spark, corpus):
 def test_abstract_sentences(spark, corpus):
     want = Counter()
     for path, (pa, _) in corpus.processed.items():
-        sec, sent, cur = -1, -1, None
-        for tok in pa.split():
+        sec, sent, tokens = -1, -1, pa.split()
+        for i, tok in enumerate(tokens):
             if tok == "<sec>":
                 sec, sent = sec + 1, -1
             elif tok == "<s>":
-                if cur is not None:
-                    want[(path, sec, sent, " ".join(cur))] += 1
                 sent += 1
-                cur = []
-            elif tok == "</s>" and cur is not None:
-                want[(path, sec, sent, " ".join(cur))] += 1
-                cur = None
-            elif cur is not None:
-                cur.append(tok)
-        if cur is not None:
-            want[(path, sec, sent, " ".join(cur))] += 1
+                want[(path, sec, sent, " ".join(tokens[i + 1:tokens.index("</s>", i)]))] += 1
     got = bag(jobs.abstract_sentences(spark, corpus.folder),
               "path", "section_idx", "sentence_idx", "sentence")
     assert got == want
