@@ -189,3 +189,76 @@ def approx_distinct_tokens(by_split_tokens: DataFrame) -> DataFrame:
     """Distinct tokens per split from a theta sketch: exact for small splits, about 1% off for large."""
     return by_split_tokens.groupBy("split").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("token", 14)).cast("double").alias("distinct_tokens"))
+
+
+# Lengths up to the first bound are counted one by one; each further band ends at the next bound.
+LENGTH_BOUNDS = (20, 50, 100, 200, 500, 1000)
+
+
+def section_length_report(sections: DataFrame) -> DataFrame:
+    """(split, part, min_words, sections): kept sections per band of lengths in words.
+
+    ``sections`` has split, abs_sections and body_sections of complete articles.
+    """
+    def lengths(part: str, column: str) -> Column:
+        return F.transform(column, lambda s: F.struct(
+            F.lit(part).alias("part"), F.size(tx.split_tokens(s["text"])).alias("words")))
+    rows = sections.select("split", F.inline(F.concat(
+        lengths("abstract", "abs_sections"), lengths("body", "body_sections"))))
+    band = F.when(F.col("words") <= LENGTH_BOUNDS[0], F.col("words"))
+    for low, high in zip(LENGTH_BOUNDS, LENGTH_BOUNDS[1:]):
+        band = band.when(F.col("words") <= high, low + 1)
+    return rows.groupBy("split", "part", band.otherwise(LENGTH_BOUNDS[-1] + 1).cast("int").alias("min_words")).agg(
+        F.count(F.lit(1)).alias("sections"))
+
+
+def split_drift_report(by_split: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(split, tokens, in_vocab, vocab_share, drift): how far each split is from the training split.
+
+    Drift is half the sum of the differences between a token's shares in the two splits: 0 for equal
+    shares, 1 for no common token, null without training articles. The four structure markers that the
+    vocabulary lacks are left out.
+    """
+    counted = by_split.where(~F.col("token").isin(*tx.VOCAB_DROPPED_MARKERS))
+    totals = counted.groupBy("split").agg(F.sum("freq").alias("_n"))
+    # At most one row per split.
+    train_total = totals.where(F.col("split") == "train").select(F.col("_n").alias("_train_n"))
+    totals = totals.join(train_total, F.lit(True), "left")
+    train = counted.where(F.col("split") == "train").select("token", F.col("freq").alias("_train"))
+    rows = (counted.join(train, "token", "left").fillna(0, ["_train"])
+            .join(vocab.select("token", F.lit(1).alias("_known")), "token", "left").join(totals, "split"))
+    # Training tokens that the split lacks add their whole share.
+    apart = F.sum(F.abs(F.col("freq") / F.col("_n") - F.col("_train") / F.col("_train_n")))
+    absent = 1 - F.sum("_train") / F.first("_train_n")
+    return rows.groupBy("split").agg(
+        F.count(F.lit(1)).alias("tokens"), F.count("_known").alias("in_vocab"),
+        (F.count("_known") / F.count(F.lit(1))).alias("vocab_share"), ((apart + absent) / 2).alias("drift"))
+
+
+def _ngrams(tokens: Column, n: int) -> Column:
+    return F.when(F.size(tokens) < n, F.array().cast("array<string>")).otherwise(F.transform(
+        F.sequence(F.lit(1), F.size(tokens) - (n - 1)), lambda i: F.array_join(F.slice(tokens, i, n), " ")))
+
+
+def abstract_novelty_report(dataset: DataFrame, longest: int = 4) -> DataFrame:
+    """(split, n, ngrams, novel, novel_rate): n-grams of abstracts that their article's text lacks.
+
+    Structure markers are left out; repeats count. All of it happens within an article's row, so only
+    the sums are shuffled.
+    """
+    markers = [tx.SEC_START, tx.SEC_END, tx.SENT_START, tx.SENT_END, tx.TITLE_START, tx.TITLE_END]
+
+    def words(column: str) -> Column:
+        return F.filter(tx.split_tokens(F.col(column)), lambda t: ~t.isin(*markers))
+
+    # Each inline or explode computes its arrays once; a projection would repeat them per element.
+    rows = dataset.select("split", F.inline(F.array(F.struct(
+        words("processed_abstract").alias("abstract"), words("processed_full_text").alias("article")))))
+    rows = rows.select("split", F.inline(F.array(*[F.struct(
+        F.lit(n).alias("n"), _ngrams(F.col("abstract"), n).alias("grams"),
+        _ngrams(F.col("article"), n).alias("known")) for n in range(1, longest + 1)])))
+    rows = rows.select("split", "n", "grams", F.explode(F.array(F.array_except("grams", "known"))).alias("new"))
+    novel = F.size(F.filter("grams", lambda g: F.array_contains(F.col("new"), g)))
+    sums = rows.groupBy("split", "n").agg(F.sum(F.size("grams")).cast("long").alias("ngrams"),
+                                          F.sum(novel).cast("long").alias("novel"))
+    return sums.withColumn("novel_rate", F.try_divide("novel", "ngrams"))

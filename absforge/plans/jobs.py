@@ -309,6 +309,23 @@ def abstract_section_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.abstract_section_histogram(complete_sections_of(spark, data_dir))
 
 
+def section_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept sections per split, part and band of lengths, to tune the least length of body sections."""
+    return st.section_length_report(sp.split_dataset(complete_sections_of(spark, data_dir)))
+
+
+def split_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each split's tokens depart from the training vocabulary and distribution."""
+    by_split = bd.materialize(vc.token_counts_by_split(dataset_of(spark, data_dir)))
+    train = by_split.where(F.col("split") == "train").select("token", "freq")
+    return st.split_drift_report(by_split, vc.build_vocab(train))
+
+
+def abstract_novelty_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the abstracts' wording their articles lack: how abstractive the summaries are."""
+    return st.abstract_novelty_report(dataset_of(spark, data_dir))
+
+
 def article_id_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     p = parsed_of(spark, data_dir).where(F.col("well_formed"))
     return p.select("path", F.posexplode("ids").alias("position", "_id")).select(

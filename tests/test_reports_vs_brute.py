@@ -468,3 +468,49 @@ def test_shard_split_statistics(spark, corpus):
             assert math.isclose(g.mean_abstract_tokens, b_tok / records)
         else:
             assert g.mean_article_tokens is None and g.mean_abstract_tokens is None
+
+
+def test_section_lengths(spark, corpus):
+    want = Counter()
+    for path, e in corpus.complete.items():
+        for part, sections in (("abstract", e["abs_sections"]), ("body", e["body_sections"])):
+            for section in sections:
+                text = section if isinstance(section, str) else section[-1]
+                n = len(text.split())
+                low = n if n <= 20 else next((a for a, b in (
+                    (21, 50), (51, 100), (101, 200), (201, 500), (501, 1000)) if n <= b), 1001)
+                want[(corpus.split[path], part, low)] += 1
+    got = {(r.split, r.part, r.min_words): r.sections
+           for r in jobs.section_length_report(spark, corpus.folder).collect()}
+    assert got == want
+
+
+def test_split_drift(spark, corpus):
+    counts = {}
+    for path, texts in corpus.processed.items():
+        counts.setdefault(corpus.split[path], Counter()).update(
+            t for text in texts for t in text.split() if t not in ("<s>", "</s>", "<sec>", "</sec>"))
+    train = counts["train"]
+    got = {r.split: r for r in jobs.split_drift_report(spark, corpus.folder).collect()}
+    assert set(got) == set(counts)
+    assert got["train"].drift == 0 and got["train"].vocab_share == 1
+    for split, c in counts.items():
+        drift = sum(abs(c[t] / c.total() - train[t] / train.total()) for t in set(c) | set(train)) / 2
+        assert (got[split].tokens, got[split].in_vocab) == (len(c), len(set(c) & set(train)))
+        assert got[split].drift == pytest.approx(drift)
+
+
+def test_abstract_novelty(spark, corpus):
+    want = Counter()
+    for path, texts in corpus.processed.items():
+        abstract, article = ([t for t in text.split() if t not in (
+            "<s>", "</s>", "<sec>", "</sec>", "<t>", "</t>")] for text in texts)
+        for n in range(1, 5):
+            known = {tuple(article[i:i + n]) for i in range(len(article) - n + 1)}
+            grams = [tuple(abstract[i:i + n]) for i in range(len(abstract) - n + 1)]
+            want[(corpus.split[path], n, "all")] += len(grams)
+            want[(corpus.split[path], n, "new")] += sum(g not in known for g in grams)
+    for r in jobs.abstract_novelty_report(spark, corpus.folder).collect():
+        assert (r.ngrams, r.novel) == (want.pop((r.split, r.n, "all")), want.pop((r.split, r.n, "new")))
+        assert r.novel_rate == pytest.approx(r.novel / r.ngrams)
+    assert not want
