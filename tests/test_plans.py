@@ -30,8 +30,18 @@ def test_split_filter_runs_before_tokenizing(spark, sf001):
     assert split_filter > tokenizer          # deeper in the tree: evaluated first
 
 
-def test_reports_scan_and_parse_once(spark, sf001):
-    for job in (jobs.duplicate_pmc_ids, jobs.incomplete_article_report):
-        text = executed(job(spark, sf001))
+def test_reports_scan_and_parse_once(spark, sf001, monkeypatch):
+    stage, staged = jobs.bd.materialize, []
+
+    def recorded(df):
+        staged.append(executed(df))
+        return stage(df)
+
+    monkeypatch.setattr(jobs.bd, "materialize", recorded)
+    for job in (jobs.duplicate_pmc_ids, jobs.incomplete_article_report, jobs.assign_shards,
+                jobs.approx_distinct_tokens):
+        staged.clear()
+        # The plan of the result together with those of the tables it staged on the way.
+        text = executed(job(spark, sf001)) + "".join(staged)
         assert text.count("MapInArrow") == 1, job.__name__
-        assert text.count("FileScan parquet") == 1, job.__name__
+        assert text.count("nxml_files.parquet") == 1, job.__name__
