@@ -26,15 +26,15 @@ STEMS = (5, 6, 7)
 # Bounds of the samples the classifier is fitted on.
 POSITIVE_DOCS = 3000
 UNLABELLED_DOCS = 9000
-# A feature is used if it occurs in so many confirmed toxic documents and in such a share of them, and
-# there so many times as often as in unlabelled text. Text that is no evidence thus adds no noise.
-LEAST_POSITIVE = 6
-LEAST_SHARE = 0.01
+# A feature is used if it occurs so many times as often in confirmed toxic documents as in unlabelled text.
+# Text that is no evidence thus adds no noise.
 LEAST_RATIO = 3
+# A feature of so many confirmed toxic documents counts half; rarer ones less, as they may be there by chance.
+HALF_TRUST = 6
 EPOCHS = 250
 BATCHES = 2
 RATE = 0.05
-DECAY = 1e-5
+DECAY = 1e-4
 
 
 class Classifier(NamedTuple):
@@ -81,9 +81,9 @@ def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float
     if not positive or not unlabelled:
         return Classifier(np.zeros(size, np.float32), -10.0 if not positive else 10.0)
     toxic, common = (np.bincount(np.concatenate(x), minlength=size) for x in (positive, unlabelled))
-    seen = ((toxic >= max(LEAST_POSITIVE, LEAST_SHARE * len(positive)))
-            & (toxic / len(positive) >= LEAST_RATIO * (common + 1) / len(unlabelled)))
+    seen = (toxic > 0) & (toxic / len(positive) >= LEAST_RATIO * (common + 1) / len(unlabelled))
     used = np.flatnonzero(seen)
+    trust = toxic[used] ** 2 / (toxic[used] ** 2 + HALF_TRUST ** 2)
     place = np.full(size, -1)
     place[used] = np.arange(len(used))
     docs = [place[x[seen[x]]] for x in positive + unlabelled]
@@ -100,7 +100,7 @@ def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float
             batch = np.concatenate([p, u])
             text = np.repeat(np.arange(len(batch)), [len(docs[i]) for i in batch])
             feature = np.concatenate([docs[i] for i in batch])
-            chance = _sigmoid(_sums(weights, text, feature, len(batch)) + bias)
+            chance = _sigmoid(_sums(weights * trust, text, feature, len(batch)) + bias)
             mine, other = chance[:len(p)], chance[len(p):]
             # Logistic losses: of positives called harmless, and of both called toxic.
             harmless = -np.log(1 - other + 1e-12).mean() - prior * -np.log(1 - mine + 1e-12).mean()
@@ -109,8 +109,8 @@ def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float
                 slope = -slope
             else:
                 slope[:len(p)] += prior * (mine - 1) / len(p)
-            gradient = np.append(np.bincount(feature, weights=slope[text], minlength=len(used)) + DECAY * weights,
-                                 slope.sum())
+            pull = np.bincount(feature, weights=slope[text], minlength=len(used)) * trust
+            gradient = np.append(pull + DECAY * weights, slope.sum())
             step += 1
             moments[0] += 0.1 * (gradient - moments[0])
             moments[1] += 0.001 * (gradient ** 2 - moments[1])
@@ -118,7 +118,7 @@ def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float
             weights -= move[:-1]
             bias -= move[-1]
     full = np.zeros(size, np.float32)
-    full[used] = weights
+    full[used] = weights * trust
     return Classifier(full, float(bias))
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from absforge.llm import toxicity
 
 
@@ -36,3 +38,12 @@ def test_odd_tables(spark, docs):
     assert len(got) == 3 and all(0 <= r.score < 0.5 for r in got)
     assert toxicity.with_toxicity(docs([]), model).count() == 0
     assert toxicity.fit(docs([]), none, 0.1).bias < 0
+
+
+def test_rare_toxic_words_count():
+    # Feature 0 is in most confirmed documents, 1 in five of them, the others are ordinary words.
+    rng = np.random.default_rng(5)
+    words = [np.unique(rng.integers(2, 100, 20)) for _ in range(440)]
+    positive = [np.append(w, 1 if i < 5 else 0) for i, w in enumerate(words[:40])]
+    model = toxicity.train(positive, words[40:] + positive, 0.1)
+    assert model.weights[1] + model.bias > 0 > model.bias
