@@ -30,8 +30,10 @@ CHARS_PER_LANGUAGE = 1_500_000
 # One calibration document in so many may lie beyond the limit, which is then widened by SLACK.
 REJECTED_SHARE = 1 / 500
 SLACK = 1.5
-# Shorter texts vary too much to be rejected for their cross-entropy.
-LEAST_CHARS = 200
+# Short texts vary more. From each of these lengths on, limits come from pieces of that length, and from the last
+# on from whole texts.
+LENGTHS = (1, 3, 6, 12, 25, 50, 100, 200)
+PIECES_PER_TEXT = 4
 UNDETERMINED = "und"
 
 SPACE = np.uint32(32)
@@ -46,7 +48,7 @@ class Models(NamedTuple):
     contexts: list[np.ndarray]  # per order: sorted hashes of contexts
     backoff: list[np.ndarray]   # per order: log-weight of the lower order after that context
     unseen: float               # log-probability of a character outside the alphabet
-    limit: np.ndarray           # highest accepted cross-entropy per language
+    limit: np.ndarray           # highest accepted cross-entropy per length and language
 
 
 _LETTERS: list[np.ndarray] = []
@@ -138,7 +140,8 @@ def build(samples: dict[str, list[str]]) -> Models:
         chance = np.maximum(number - DISCOUNT, 0) / np.maximum(total, 1)[inside] + weight[inside] * under
         tables.append((grams, np.log(chance).astype(np.float32), contexts, np.log(weight).astype(np.float32)))
         lower, below = chance, grams
-    return Models(languages, *(list(x) for x in zip(*tables)), unseen, np.full(len(languages), np.inf))
+    return Models(languages, *(list(x) for x in zip(*tables)), unseen,
+                  np.full((len(LENGTHS), len(languages)), np.inf))
 
 
 def log_probabilities(models: Models, codes: np.ndarray, hashes: list[np.ndarray]) -> np.ndarray:
@@ -181,11 +184,15 @@ def calibrated(models: Models, samples: dict[str, list[str]]) -> Models:
     limit = models.limit.copy()
     for i, language in enumerate(models.languages):
         texts = samples.get(language, [])
-        if texts:
-            total, chars, _ = score(models, texts)
-            entropy = (-total[:, i] / chars)[chars >= LEAST_CHARS]
-            if len(entropy):
-                limit[i] = SLACK * np.quantile(entropy, 1 - REJECTED_SHARE)
+        for k, size in enumerate(LENGTHS):
+            whole = size == LENGTHS[-1]
+            parts = texts if whole else [t[at:at + size] for t in texts for at in range(
+                0, min(len(t) - size + 1, PIECES_PER_TEXT * size), size)]
+            if parts:
+                total, chars, n_letters = score(models, parts)
+                entropy = (-total[:, i] / chars)[(chars >= size) if whole else (n_letters > 0)]
+                if len(entropy):
+                    limit[k, i] = SLACK * np.quantile(entropy, 1 - REJECTED_SHARE)
     return models._replace(limit=limit)
 
 
@@ -208,7 +215,7 @@ def fit(docs: DataFrame, learn: Column | None = None, text_col: str = "text", id
             (known if len(known) <= 4 * len(held.get(row.group, [])) + 3 else held.setdefault(row.group, [])
              ).append(row.text)
             size[row.group] = seen + len(row.text)
-    return calibrated(build(train), held) if train else Models([], [], [], [], [], 0.0, np.zeros(0))
+    return calibrated(build(train), held) if train else Models([], [], [], [], [], 0.0, np.zeros((len(LENGTHS), 0)))
 
 
 def with_language(docs: DataFrame, models: Models, text_col: str = "text") -> DataFrame:
@@ -254,7 +261,8 @@ def _decide(models: Models, texts: list[str | None]) -> list[pa.Array]:
     top = total[np.arange(len(texts)), best]
     some = n_letters > 0
     chance = np.where(some, 1 / np.exp(total - top[:, None]).sum(axis=1), 0)
-    rejected = ~some | ((chars >= LEAST_CHARS) & (-top / np.maximum(chars, 1) > models.limit[best]))
+    length = np.searchsorted(LENGTHS, np.maximum(chars, 1), side="right") - 1
+    rejected = ~some | (-top / np.maximum(chars, 1) > models.limit[length, best])
     names = np.array([*models.languages, UNDETERMINED], object)
     return [pa.array(names[np.where(some, best, len(models.languages))], pa.string()), pa.array(chance),
             pa.array(rejected)]

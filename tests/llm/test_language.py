@@ -52,3 +52,12 @@ def test_odd_texts_and_other_columns(spark, docs):
     assert language.with_language(docs([]), models).count() == 0
     none = language.fit(docs(["a"], lang=[None]))
     assert language.with_language(odd, none).where("lang_pred = 'und' and lang_rejected").count() == 6
+
+
+def test_short_texts_in_unknown_languages_are_rejected(spark, docs):
+    _, rows = table(docs)
+    rng = random.Random(8)
+    other = " ".join("".join(rng.choices("абвгдежзиклмнопрст", k=6)) for _ in range(21))
+    known = [text(rng, lang, n) for lang in SYLLABLES for n in (1, 2, 4, 8, 16)]
+    got = language.with_language(docs([other, other[:60], *known]), language.fit(rows)).orderBy("doc_id").collect()
+    assert [r.lang_rejected for r in got] == [True, True] + [False] * len(known)
