@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from absforge.functions import text as tx
@@ -39,15 +39,32 @@ def token_counts_by_split(dataset: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("freq")))
 
 
+def _frequency_band(freq: Column) -> Column:
+    """Bands of frequencies, 64 to each doubling: few whatever the counts, and exact for small ones."""
+    return F.floor(F.log2(freq.cast("double")) * 64)
+
+
+def most_frequent(counts: DataFrame, cap: int) -> DataFrame:
+    """The tokens of the highest bands of frequencies that together hold ``cap`` tokens or more."""
+    bands = counts.groupBy(_frequency_band(F.col("freq")).alias("band")).agg(F.count(F.lit(1)).alias("n"))
+    total = 0
+    for row in sorted(bands.collect(), reverse=True):
+        total += row.n
+        if total >= cap:
+            return counts.where(_frequency_band(F.col("freq")) >= row.band)
+    return counts
+
+
 def build_vocab(counts: DataFrame, cap: int = DEFAULT_CAP) -> DataFrame:
     """(token, freq, token_id): the ``cap`` most frequent tokens (ties by code point), minus the
     sentence and section markers, numbered from 0 in that order.
 
-    The rank is exact and distributed (range partitioning). At most four markers are removed, so
-    a token's id is its rank minus the number of removed markers ranked before it: their (at most
-    four) ranks are read on the driver and the renumbering stays a distributed projection.
+    ``counts`` is read twice, so pass a staged table: once to find the frequency that about ``cap`` tokens
+    reach, then to rank those alone. The rank is exact and distributed (range partitioning). At most four
+    markers are removed, so a token's id is its rank minus the number of removed markers ranked before it:
+    their (at most four) ranks are read on the driver and the renumbering stays a distributed projection.
     """
-    ranked = with_global_rank(counts, [F.col("freq").desc(), F.col("token").asc()], "_rank")
+    ranked = with_global_rank(most_frequent(counts, cap), [F.col("freq").desc(), F.col("token").asc()], "_rank")
     capped = ranked.where(F.col("_rank") < cap)
     is_marker = F.col("token").isin(*tx.VOCAB_DROPPED_MARKERS)
     marker_ranks = [r["_rank"] for r in capped.where(is_marker).select("_rank").collect()]

@@ -18,12 +18,14 @@ as the ``filelist`` of an earlier build.
 
 Each build writes into a new folder ``OUT/v-<id>``. Once all of it is there, the small file
 ``OUT/_current`` is set to that folder's name, so readers see the old dataset or the new one, and
-nothing that an earlier or stopped build left behind belongs to it.
+nothing that an earlier or stopped build left behind belongs to it. What a later update needs to know of the
+dataset lies beside it, in ``OUT/_v-<id>``.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -95,13 +97,38 @@ def shard_rows(dataset: DataFrame, num_shards: int, key: Sequence[str] = ("path"
                            .alias("_key"))
 
 
-def write_examples(dataset: DataFrame, out: str, num_shards: int = DEFAULT_SHARDS,
-                   key: Sequence[str] = ("path",)) -> None:
-    """Write each non-empty (split, shard) as ``out/chunked/<split>/<split>-<shard>.bin``."""
-    sh.write_shards(shard_rows(dataset, num_shards, key), out)
+CURRENT = "_current"
 
 
-CURRENT = "_current"
+def state_of(root: str, version: str) -> str:
+    """The folder beside a version that holds what an update needs to know of it: the tables ``articles`` and
+    ``counts`` (training tokens), and the settings."""
+    return f"{root.rstrip('/')}/_{version}"
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as Parquet and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_state(state: str, listing: DataFrame, placed: DataFrame, settings: dict) -> None:
+    """Write ``articles``, a row per article file with its time and length, and the settings.
+
+    Complete articles have pmc_id, split, shard and the version whose folder holds that shard, from ``placed``.
+    """
+    (listing.select("path", "modification_time", "length").join(placed, "path", "left")
+     .select("path", "modification_time", "length", "pmc_id", "split", "shard", "version")
+     .write.parquet(f"{state}/articles"))
+    fs, path = _fs(f"{state}/settings.json")
+    with fs.open_output_stream(path) as out:
+        out.write(json.dumps(settings).encode("utf-8"))
+
+
+def read_settings(state: str) -> dict:
+    fs, path = _fs(f"{state}/settings.json")
+    with fs.open_input_stream(path) as src:
+        return json.loads(src.read())
 
 
 def new_version() -> str:
@@ -126,6 +153,19 @@ def current(root: str) -> str:
         return f"{root}/{src.read().decode('utf-8').strip()}"
 
 
+def write_examples(dataset: DataFrame, out: str, num_shards: int = DEFAULT_SHARDS,
+                   key: Sequence[str] = ("path",)) -> str:
+    """Write each non-empty (split, shard) as ``chunked/<split>/<split>-<shard>.bin`` of a new version.
+
+    The version becomes the current one below ``out`` when all its shards are there, so it takes the place of
+    earlier shards as a whole. Returns its folder name.
+    """
+    version = new_version()
+    sh.write_shards(shard_rows(dataset, num_shards, key), f"{out.rstrip('/')}/{version}")
+    publish(out, version)
+    return version
+
+
 def write_dataset_table(dataset: DataFrame, table_path: str) -> str:
     """Processed articles partitioned by split, replacing the table as a whole.
 
@@ -147,19 +187,27 @@ def read_dataset_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def build_from_articles(processed: DataFrame, out: str, num_shards: int = DEFAULT_SHARDS,
                         cap: int = vc.DEFAULT_CAP, key: Sequence[str] = ("path",),
-                        split_rows: DataFrame | None = None,
-                        listing: DataFrame | None = None) -> DataFrame:
-    """Split (or take ``split_rows``), materialize once, write the file list (if given the files),
-    vocabulary, id lists and shards, publish them; return (split, articles)."""
+                        split_rows: DataFrame | None = None, listing: DataFrame | None = None,
+                        abbreviations: Sequence[str] = ()) -> DataFrame:
+    """Split (or take ``split_rows``), materialize once, write the vocabulary, id lists and shards, publish
+    them; return (split, articles).
+
+    Given the ``listing`` of all files, each with its own path, the file list is written too, and what a later
+    update needs: where each article is stored, and the settings.
+    """
     version = new_version()
-    target = f"{out.rstrip('/')}/{version}"
+    target, state = f"{out.rstrip('/')}/{version}", state_of(out, version)
     dataset = split_rows if split_rows is not None else sp.split_dataset(processed)
     dataset = materialize(dataset)
-    write_vocab(vc.build_vocab(vc.count_tokens(dataset), cap), target)
+    counts = stored(vc.count_tokens(dataset), f"{state}/counts")
+    write_vocab(vc.build_vocab(counts, cap), target)
     write_split_ids(dataset, target)
-    write_examples(dataset, target, num_shards, key)
+    sh.write_shards(shard_rows(dataset, num_shards, key), target)
     if listing is not None:
         write_file_list(listing, target)
+        placed = sp.assign_shards(dataset.select("path", "pmc_id", "split"), num_shards, key=key)
+        write_state(state, corpus.article_files(listing), placed.withColumn("version", F.lit(version)),
+                    {"num_shards": num_shards, "cap": cap, "abbreviations": list(abbreviations)})
     publish(out, version)
     return dataset.groupBy("split").agg(F.count(F.lit(1)).alias("articles"))
 
@@ -170,7 +218,7 @@ def build_dataset(files: DataFrame, out: str, abbreviations: Sequence[str],
     """The whole build from a file table; returns (split, articles). ``listing`` names the same files
     where that is cheaper to read than ``files``."""
     return build_from_articles(process_articles(files, abbreviations), out, num_shards, cap,
-                               listing=files if listing is None else listing)
+                               listing=files if listing is None else listing, abbreviations=abbreviations)
 
 
 def build_dataset_from_manifest(manifest: DataFrame, files: DataFrame, out: str,

@@ -23,6 +23,7 @@ from absforge.operators.parse import parse_articles as parse_files
 from absforge.operators.tokenize import tokenize_articles as tokenize_frame
 from absforge.operators.tokenize import tokenize_text
 from absforge.plans import build as bd
+from absforge.plans import repair
 from absforge.session import work_dir
 from absforge.sources import corpus
 from absforge.sources import shards as sh
@@ -239,7 +240,7 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vc.build_vocab(vc.count_tokens(dataset_of(spark, data_dir)))
+    return vc.build_vocab(bd.materialize(vc.count_tokens(dataset_of(spark, data_dir))))
 
 
 def top_training_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,6 +421,15 @@ def examples_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("split", "path", "record_idx", "article", "abstract")
 
 
+def repair_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What can be saved of the stored shards, dealt into new ones and read back."""
+    out = work_dir(spark, "repair")
+    repair.repair_shards(shard_files_of(spark, data_dir), out)
+    return sh.read_shard_files(spark, bd.current(out), "chunked/*/*.bin").select(
+        sh.split_of_path(F.col("path")).alias("split"),
+        F.regexp_extract("path", r"-([0-9]+)\.bin$", 1).cast("int").alias("shard"), "article", "abstract")
+
+
 def shard_split_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     files = shard_files_of(spark, data_dir)
     valid = sh.validate_shards(files).where(F.col("valid"))
@@ -438,14 +448,14 @@ def vocab_from_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     both = F.concat_ws(" ", F.col("article"), F.col("abstract"))
     counts = (records.select(F.explode(tx.split_tokens(both)).alias("token"))
               .groupBy("token").agg(F.count(F.lit(1)).alias("freq")))
-    return vc.build_vocab(counts)
+    return vc.build_vocab(bd.materialize(counts))
 
 
 # --------------------------------------------------------------------------- sinks and builds
 
 def write_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "vocab")
-    bd.write_vocab(vc.build_vocab(vc.count_tokens(dataset_of(spark, data_dir))), out)
+    bd.write_vocab(build_vocab(spark, data_dir), out)
     return read_lines(spark, f"{out}/vocab")
 
 
@@ -479,7 +489,7 @@ def write_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "examples")
     dataset = bd.materialize(dataset_of(spark, data_dir))
     bd.write_examples(dataset, out)
-    written = shard_listing(spark, out).groupBy("split").agg(
+    written = shard_listing(spark, bd.current(out)).groupBy("split").agg(
         F.sum("length").cast("long").alias("bytes"), F.count(F.lit(1)).alias("files"))
     records = dataset.groupBy("split").agg(F.count(F.lit(1)).alias("records"))
     return records.join(written, "split").select("split", "records", "bytes", "files")

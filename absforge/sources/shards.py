@@ -173,11 +173,97 @@ def shuffle_epochs(files: DataFrame, pattern: str, epochs: int, seed: int) -> Da
                     "path", "record_idx", "article", "abstract"))
 
 
+def stream_records(src, name: str) -> Iterator[tuple[int, int, str, str]]:
+    """(record_idx, offset, article, abstract) of an open shard file, one record in memory at a time. A cut or
+    undecodable record raises an error with its offset."""
+    offset, idx, end = 0, 0, src.size()
+    while head := src.read(8):
+        if len(head) < 8:
+            raise codec.ShardFormatError(name, offset, "cut inside the length prefix")
+        (size,) = codec.RECORD_LENGTH.unpack(head)
+        if size < 0 or offset + 8 + size > end:
+            raise codec.ShardFormatError(name, offset, "cut inside the record")
+        payload = src.read(size)
+        try:
+            _, _, article, abstract = next(codec.iter_records(name, head + payload))
+        except codec.ShardFormatError as error:
+            raise codec.ShardFormatError(name, offset, error.reason) from None
+        yield idx, offset, article, abstract
+        offset += 8 + size
+        idx += 1
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of rows whose texts, the last two columns, reach _BATCH_CHARS together or less."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1] or "") + len(row[-2] or "")
+        if size >= _BATCH_CHARS:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
+            held, size = [], 0
+    columns = zip(*held) if held else [[]] * len(schema)
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
+
+
+def salvage_records(files: DataFrame) -> DataFrame:
+    """(path, record_idx, bad_offset, article, abstract) of a (path, content) table of shard files.
+
+    Every record before a file's first bad one has a row. A file with a bad record has one more row, with its
+    offset and nothing else. Each file is read once.
+    """
+    schema = pa.schema([("path", pa.string()), ("record_idx", pa.int64()), ("bad_offset", pa.int64()),
+                        ("article", pa.string()), ("abstract", pa.string())])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                source = pa.BufferReader(content.as_buffer() if content.is_valid else b"")
+                try:
+                    for idx, _, article, abstract in stream_records(source, path):
+                        yield (path, idx, None, article, abstract)
+                except codec.ShardFormatError as error:
+                    yield (path, None, error.offset, None, None)
+
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInArrow(
+        lambda batches: _in_batches(rows(batches), schema),
+        "path string, record_idx long, bad_offset long, article string, abstract string")
+
+
+def read_shards_of(listing: DataFrame, root: str) -> DataFrame:
+    """(split, shard, record_idx, article, abstract) of the shard files that ``listing`` (split, shard, version)
+    names, below ``root``. Files are dealt over the tasks and read record by record."""
+    schema = pa.schema([("split", pa.string()), ("shard", pa.int32()), ("record_idx", pa.int64()),
+                        ("article", pa.string()), ("abstract", pa.string())])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        fs, base = filesystem(root)
+        for batch in batches:
+            for split, shard, version in zip(*(c.to_pylist() for c in batch.columns)):
+                path = shard_path(f"{base.rstrip('/')}/{version}", split, shard)
+                with fs.open_input_file(path) as src:
+                    for idx, _, article, abstract in stream_records(src, path):
+                        yield (split, shard, idx, article, abstract)
+
+    ship_package(listing.sparkSession)
+    tasks = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = listing.select("split", F.col("shard").cast("int"), "version").repartition(tasks, "split", "shard")
+    return dealt.mapInArrow(lambda batches: _in_batches(rows(batches), schema),
+                            "split string, shard int, record_idx long, article string, abstract string")
+
+
 # --------------------------------------------------------------------------- writing
 
+def shard_path(root: str, split: str, shard: int | str) -> str:
+    return f"{root}/chunked/{split}/{split}-{shard}.bin"
+
+
 WRITE_SCHEMA = "split string, shard int, article string, abstract string"
 READ_SCHEMA = "path string, record_idx long, article string, abstract string"
 _COMMIT_THREADS = 16
+# Characters of records handed to Spark at a time.
+_BATCH_CHARS = 8 << 20
 
 
 @dataclass
@@ -238,7 +324,7 @@ class ShardWriter(DataSourceArrowWriter):
         finals = {}
         for msg in messages:
             for split, shard, staged, _, _ in (msg.files if msg else []):
-                final = f"{root}/chunked/{split}/{split}-{self.tag}{shard}.bin"
+                final = shard_path(root, split, f"{self.tag}{shard}")
                 if final in finals:
                     raise RuntimeError(f"shard {final} was written by two tasks")
                 finals[final] = staged
@@ -285,23 +371,9 @@ class ShardReader(DataSourceReader):
 
     def read(self, partition: ShardFile):
         fs, _ = filesystem(self.root)
-        with fs.open_input_stream(partition.full) as src:
-            offset, idx = 0, 0
-            while True:
-                head = src.read(8)
-                if not head:
-                    return
-                if len(head) < 8:
-                    raise codec.ShardFormatError(partition.relative, offset,
-                                                 "cut inside the length prefix")
-                (size,) = codec.RECORD_LENGTH.unpack(head)
-                payload = src.read(size) if size >= 0 else b""
-                if size < 0 or len(payload) < size:
-                    raise codec.ShardFormatError(partition.relative, offset, "cut inside the record")
-                for _, _, article, abstract in codec.iter_records(partition.relative, head + payload):
-                    yield (partition.relative, idx, article, abstract)
-                offset += 8 + size
-                idx += 1
+        with fs.open_input_file(partition.full) as src:
+            for idx, _, article, abstract in stream_records(src, partition.relative):
+                yield (partition.relative, idx, article, abstract)
 
 
 class ShardDataSource(DataSource):
