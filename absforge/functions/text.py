@@ -9,7 +9,7 @@ engine; they approximate, but do not claim to equal, a trained statistical sente
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,23 +70,33 @@ def _exempt_word(piece: Column, abbreviations: Sequence[str]) -> Column:
     return listed | word.rlike(r"^\p{L}\.$")
 
 
-def mark_sentence_breaks(text: Column, abbreviations: Sequence[str]) -> Column:
-    """Replace each sentence-boundary space of single-spaced text with BREAK.
+def sentence_candidates(text: Column) -> Column:
+    """Single-spaced text cut wherever a sentence may end.
 
-    A boundary is a single space with '.', '!' or '?' (then any run of '"', ')' or ']') before it
-    and an uppercase letter, a decimal digit, '"', '(', '[' or '<' after it, except after an
-    abbreviation or an initial. Candidates are marked with one regular expression; the exception
-    then looks only at the last word before each candidate (a hash lookup), and exempt
-    candidates turn back into spaces.
+    That is at a space with '.', '!' or '?' (then any run of '"', ')' or ']') before it and an uppercase
+    letter, a decimal digit, '"', '(', '[' or '<' after it.
     """
-    candidates = F.split(F.regexp_replace(
+    return F.split(F.regexp_replace(
         text, r"([.!?][\")\]]*) (?=[\p{Lu}\p{Nd}\"(\[<])", "$1" + BREAK), BREAK)
-    glued = F.transform(candidates, lambda piece: F.concat(
-        piece, F.when(_exempt_word(piece, abbreviations), F.lit(" ")).otherwise(F.lit(BREAK))))
+
+
+def join_candidates(pieces: Column, goes_on: Callable[[Column, Column], Column]) -> Column:
+    """Candidates put together with BREAK, or with a space after each (piece, index) where the sentence goes on."""
+    glued = F.transform(pieces, lambda piece, i: F.concat(
+        piece, F.when(goes_on(piece, i), F.lit(" ")).otherwise(F.lit(BREAK))))
     # Every piece got a separator; the last one's is dropped (text never ends in a space).
     return F.rtrim(F.array_join(glued, ""), F.lit(" " + BREAK))
 
 
+def mark_sentence_breaks(text: Column, abbreviations: Sequence[str]) -> Column:
+    """Replace each sentence-boundary space of single-spaced text with BREAK.
+
+    Candidates are marked with one regular expression; those after an abbreviation or an initial turn back into
+    spaces, which takes a look at the last word before each candidate (a hash lookup).
+    """
+    return join_candidates(sentence_candidates(text), lambda piece, i: _exempt_word(piece, abbreviations))
+
+
 def split_sentences(text: Column, abbreviations: Sequence[str]) -> Column:
     """Array of the sentences of single-spaced text, in order (empty text gives [''])."""
     return F.split(mark_sentence_breaks(text, abbreviations), BREAK)

@@ -1,138 +1,160 @@
-"""Learn sentence-splitting parameters from the corpus without labels.
+"""Learn from the corpus itself how its sentences end, and split text accordingly.
 
-An unsupervised learner in the style of Kiss & Strunk (2006), "Unsupervised Multilingual Sentence
-Boundary Detection": word types that usually carry a final period and are short are
-abbreviations; pairs "<word>. <Word>" that co-occur far more than chance are collocations that
-should not be split; words that often follow a sentence-final period are sentence starters.
+The method is that of Kiss and Strunk, "Unsupervised Multilingual Sentence Boundary Detection" (2006), in its
+type-based part. Three kinds of entries are learned: abbreviations, which nearly always carry a period, are
+short and may have periods inside; collocations, pairs around a period that occur together far more often than
+by chance; and words that open sentences. How upper and lower case are used is not learned.
 
-Everything is a distributed aggregate over white-space tokens: type counts, pair counts and a
-handful of global totals (one row, joined on a constant key). Scores are Dunning log-likelihood
-ratios computed with Spark SQL math. The learned abbreviations can extend the fixed list that the
-sentence rule uses.
+The corpus is read once, into a table that counts each word together with the word after its period. All scores
+come from that table. Learned entries are looked up by joins, so there may be any number of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from absforge.functions import text as tx
-
-# Thresholds of the published method.
-ABBREV_SCORE = 0.3
-COLLOCATION_SCORE = 7.88
-SENT_STARTER_SCORE = 30.0
-MIN_COLLOCATION_FREQ = 1
-# Collocations are only sought after these token types (and learned abbreviations).
-_NUMBER_OR_INITIAL = r"^([0-9][0-9.,-]*|\p{L})$"
-
-
-def _log(x: Column) -> Column:
-    return F.log(F.greatest(x, F.lit(1e-300)))
-
-
-def dunning_abbrev(count_a: Column, count_b: Column, count_ab: Column, n: Column) -> Column:
-    """-2 log lambda for 'type ends with a period' against the corpus-wide period rate, with the
-    alternative fixed at 0.99 as in the method."""
-    p1 = count_b / n
-    p2 = F.lit(0.99)
-    null = count_ab * _log(p1) + (count_a - count_ab) * _log(1 - p1)
-    alt = count_ab * _log(p2) + (count_a - count_ab) * _log(1 - p2)
-    return -2.0 * (null - alt)
-
-
-def col_log_likelihood(count_a: Column, count_b: Column, count_ab: Column, n: Column) -> Column:
-    """Dunning's -2 log lambda for a two-event co-occurrence."""
-    p = count_b / n
-    p1 = count_ab / count_a
-    p2 = (count_b - count_ab) / (n - count_a)
-    s1 = count_ab * _log(p) + (count_a - count_ab) * _log(1 - p)
-    s2 = (count_b - count_ab) * _log(p) + (n - count_a - count_b + count_ab) * _log(1 - p)
-    s3 = F.when(count_a == count_ab, 0.0).otherwise(
-        count_ab * _log(p1) + (count_a - count_ab) * _log(1 - p1))
-    s4 = F.when(count_b == count_ab, 0.0).otherwise(
-        (count_b - count_ab) * _log(p2) + (n - count_a - count_b + count_ab) * _log(1 - p2))
-    return -2.0 * (s1 + s2 - s3 - s4)
-
-
-def learn_sentence_splitter(texts: DataFrame, key: list[str], text_col: str = "text") -> DataFrame:
-    """(kind, token, score, occurrences) for learned 'abbreviation', 'collocation' and
-    'sentence_starter' entries from a table of texts identified by the ``key`` columns.
-
-    Pass a materialized table: its tokens are scanned by several aggregates."""
-    doc = F.struct(*[F.col(k) for k in key])
-    words = texts.select(doc.alias("doc"),
-                         F.posexplode(tx.split_tokens(F.col(text_col))).alias("pos", "w"))
-    # A token's type: lowercased, closing quotes/brackets and a final period removed.
-    bare = F.regexp_replace(F.lower(F.col("w")), r"[\")\]]+$", "")
-    toks = words.select("doc", "pos", bare.alias("_b")).select(
-        "doc", "pos",
-        F.regexp_replace("_b", r"\.$", "").alias("type"),
-        F.col("_b").endswith(".").alias("period"),
-        F.col("_b").rlike(r"^\p{L}").alias("alpha"))
-    toks = toks.where(F.col("type") != "")
-
-    one = F.lit(1).alias("_one")
-    totals = toks.agg(F.count(F.lit(1)).alias("n"),
-                      F.sum(F.col("period").cast("long")).alias("n_period")).select(one, "*")
-
-    per_type = toks.groupBy("type").agg(
-        F.sum(F.col("period").cast("long")).alias("with_p"),
-        F.sum((~F.col("period")).cast("long")).alias("without_p"),
-        F.max(F.col("alpha").cast("int")).alias("alpha"))
-    typed = per_type.select(one, "*").join(F.broadcast(totals), "_one")
-    periods = F.size(F.split(F.col("type"), r"\.")).cast("double")
-    non_periods = F.length("type") - periods + 1
-    ll = dunning_abbrev(F.col("with_p") + F.col("without_p"), F.col("n_period"),
-                        F.col("with_p"), F.col("n"))
-    score = (ll * F.exp(-non_periods) * periods
-             * F.pow(F.greatest(non_periods, F.lit(1.0)), -F.col("without_p")))
-    abbreviations = (typed.where((F.col("with_p") > 0) & (F.col("alpha") == 1))
-                     .select(F.lit("abbreviation").alias("kind"),
-                             F.concat("type", F.lit(".")).alias("token"),
-                             score.alias("score"), F.col("with_p").alias("occurrences"))
-                     .where(F.col("score") >= ABBREV_SCORE))
-
-    # Pairs of consecutive tokens in one text; the first ends with a period.
-    nxt = Window.partitionBy("doc").orderBy("pos")
-    pairs = (toks.select("doc", "pos", "type", "period", "alpha",
-                         F.lead("type").over(nxt).alias("next_type"),
-                         F.lead("alpha").over(nxt).alias("next_alpha"))
-             .where(F.col("next_type").isNotNull()))
-    ended = pairs.where(F.col("period") & F.col("next_alpha"))
-    type_counts = per_type.select("type", (F.col("with_p") + F.col("without_p")).alias("count"))
-    pair_counts = ended.groupBy("type", "next_type").agg(F.count(F.lit(1)).alias("count_ab"))
-    abbrev_types = abbreviations.select(F.regexp_replace("token", r"\.$", "").alias("type"),
-                                        F.lit(True).alias("_abbrev"))
-    colloc = (pair_counts.where(F.col("count_ab") > MIN_COLLOCATION_FREQ)
-              .join(abbrev_types, "type", "left")
-              .where(F.col("_abbrev").isNotNull() | F.col("type").rlike(_NUMBER_OR_INITIAL))
-              .join(type_counts.withColumnRenamed("count", "count_a"), "type")
-              .join(type_counts.withColumnRenamed("type", "next_type")
-                    .withColumnRenamed("count", "count_b"), "next_type")
-              .where((F.col("count_a") > 1) & (F.col("count_b") > 1)
-                     & (F.col("count_ab") <= F.least("count_a", "count_b")))
-              .select(one, "*").join(F.broadcast(totals), "_one"))
-    colloc_ll = col_log_likelihood(F.col("count_a"), F.col("count_b"), F.col("count_ab"),
-                                   F.col("n"))
-    collocations = (colloc.select(F.lit("collocation").alias("kind"),
-                                  F.concat_ws(" ", F.concat("type", F.lit(".")), "next_type")
-                                  .alias("token"),
-                                  colloc_ll.alias("score"), F.col("count_ab").alias("occurrences"))
-                    .where(F.col("score") >= COLLOCATION_SCORE))
-
-    after_period = ended.groupBy(F.col("next_type").alias("type")).agg(
-        F.count(F.lit(1)).alias("count_ab"))
-    breaks = ended.agg(F.count(F.lit(1)).alias("n_breaks")).select(one, "*")
-    starters = (after_period.join(type_counts, "type")
-                .select(one, "*").join(F.broadcast(totals), "_one")
-                .join(F.broadcast(breaks), "_one"))
-    starter_ll = col_log_likelihood(F.col("n_breaks"), F.col("count"), F.col("count_ab"),
-                                    F.col("n"))
-    sentence_starters = (starters.where(
-        F.col("count_ab") / F.col("n_breaks") > F.col("count") / F.col("n"))
-        .select(F.lit("sentence_starter").alias("kind"), F.col("type").alias("token"),
-                starter_ll.alias("score"), F.col("count_ab").alias("occurrences"))
-        .where(F.col("score") >= SENT_STARTER_SCORE))
-
-    return abbreviations.unionByName(collocations).unionByName(sentence_starters)
+from absforge.session import materialize
+
+# Thresholds of the published method, and how often an abbreviation is expected to carry its period.
+ABBREVIATION, COLLOCATION, STARTER = 0.3, 7.88, 30.0
+PERIOD_RATE = 0.99
+# A pair seen once may be chance whatever its score.
+LEAST_PAIRS = 2
+NUMBER_OR_INITIAL = r"^(?:\p{Nd}[\p{Nd}.,-]*|\p{L})\.$"
+INITIAL = r"^\p{L}\.$"
+
+
+def words(text: Column) -> Column:
+    """The words of a section: split at white space, without quotes and brackets around them, in lower case."""
+    plain = F.replace(F.replace(text, F.lit(tx.TITLE_START), F.lit(" ")), F.lit(tx.TITLE_END), F.lit(" "))
+    return F.filter(F.transform(tx.split_tokens(plain), bare_word), lambda w: w != "")
+
+
+def bare_word(word: Column) -> Column:
+    return F.lower(F.btrim(word, F.lit('"()[]')))
+
+
+def word_pairs(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """(word, next, n): how often each word occurs; those with a final period by the word that follows in the
+    same text (null for none)."""
+    listed = texts.select(words(F.col(text_col)).alias("w"))
+    after = F.when(F.col("x.w").endswith("."), F.col("x.after"))
+    return (listed.select(F.explode(F.arrays_zip("w", F.slice("w", 2, F.greatest(F.size("w"), F.lit(1))).alias("after")))
+                          .alias("x"))
+            .groupBy(F.col("x.w").alias("word"), after.alias("next")).agg(F.count("*").alias("n")))
+
+
+def _log_likelihood(hits: Column, trials: Column, chance: Column) -> Column:
+    """Of so many hits in so many trials, each with the same chance; certain outcomes add nothing."""
+    return (F.when(hits > 0, hits * F.log(chance)).otherwise(0.0)
+            + F.when(trials > hits, (trials - hits) * F.log(1 - chance)).otherwise(0.0))
+
+
+def _association(first: Column, second: Column, both: Column, total: Column) -> Column:
+    """Twice the log ratio of "the second event depends on the first" to "it does not"; 0 if it avoids it."""
+    alone, with_first, without = second / total, both / first, (second - both) / (total - first)
+    depends = (_log_likelihood(both, first, with_first)
+               + _log_likelihood(second - both, total - first, without))
+    independent = _log_likelihood(both, first, alone) + _log_likelihood(second - both, total - first, alone)
+    return F.when(with_first > alone, 2 * (depends - independent)).otherwise(0.0)
+
+
+def learn(pairs: DataFrame) -> DataFrame:
+    """(kind, token, score, occurrences) of 'abbreviation', 'collocation' and 'sentence_starter' entries.
+
+    ``pairs`` is a staged table of :func:`word_pairs`. No words give no entries.
+    """
+    has_period = F.col("word").endswith(".")
+    total, periods = (F.lit(float(x or 0)) for x in pairs.agg(
+        F.sum("n"), F.sum(F.when(has_period, F.col("n")))).first())
+    kind = F.when(has_period, F.expr("left(word, length(word) - 1)")).otherwise(F.col("word"))
+    types = materialize(pairs.groupBy(kind.alias("type")).agg(
+        F.sum(F.when(has_period, F.col("n")).otherwise(0)).alias("with"),
+        F.sum(F.when(has_period, 0).otherwise(F.col("n"))).alias("without")).where("type <> ''"))
+
+    count = F.col("with") + F.col("without")
+    ratio = 2 * (_log_likelihood(F.col("with"), count, F.lit(PERIOD_RATE))
+                 - _log_likelihood(F.col("with"), count, periods / total))
+    inner = F.length("type") - F.length(F.replace("type", F.lit("."), F.lit("")))
+    letters = F.length("type") - inner
+    score = ratio * F.exp(-letters) * (inner + 1) * F.pow(F.greatest(letters, F.lit(1)).cast("double"), -F.col("without"))
+    abbreviations = materialize(
+        types.where((F.col("with") > 0) & F.col("type").rlike(r"^\p{L}"))
+        .select(F.lit("abbreviation").alias("kind"), F.concat("type", F.lit(".")).alias("token"), score.alias("score"),
+                F.col("with").alias("occurrences")).where(F.col("score") >= ABBREVIATION))
+
+    counts = types.select("type", count.alias("count"))
+    follows = pairs.where(F.col("next").isNotNull()).select(
+        "word", F.regexp_replace("next", r"\.$", "").alias("type"), "n").where(F.col("type").rlike(r"^\p{L}"))
+    short = abbreviations.select(F.col("token").alias("word"))
+    after_short = follows.join(short, "word", "left_semi").union(
+        follows.where(F.col("word").rlike(NUMBER_OR_INITIAL)).join(short, "word", "left_anti"))
+    joint = after_short.groupBy("word", "type").agg(F.sum("n").alias("both")).where(F.col("both") >= LEAST_PAIRS)
+    first = counts.select(F.concat("type", F.lit(".")).alias("word"), F.col("count").alias("first"))
+    collocations = joint.join(first, "word").join(counts, "type").select(
+        F.lit("collocation").alias("kind"), F.concat_ws(" ", "word", "type").alias("token"),
+        _association(F.col("first"), F.col("count"), F.least("both", "first", "count"), total).alias("score"),
+        F.col("both").alias("occurrences")).where(F.col("score") >= COLLOCATION)
+
+    ended = follows.join(short, "word", "left_anti").groupBy("type").agg(F.sum("n").alias("both"))
+    ends = F.lit(float(ended.agg(F.sum("both")).first()[0] or 0))
+    starters = ended.join(counts, "type").select(
+        F.lit("sentence_starter").alias("kind"), F.col("type").alias("token"),
+        _association(ends, F.col("count"), F.col("both"), total).alias("score"), F.col("both").alias("occurrences")
+    ).where(F.col("score") >= STARTER)
+    return abbreviations.union(collocations).union(starters)
+
+
+def learn_sentence_splitter(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """What :func:`learn` finds in a table of texts."""
+    return learn(materialize(word_pairs(texts, text_col)))
+
+
+def split_sentences(texts: DataFrame, learned: DataFrame, key: Sequence[str], text_col: str = "text") -> DataFrame:
+    """(key, sentence_idx, sentence) of single-spaced texts, by learned entries.
+
+    A sentence may end where :func:`absforge.functions.text.sentence_candidates` says. It does not after an
+    initial or a learned abbreviation, unless a learned starter follows, nor inside a learned collocation. Only
+    the words around such places are compared with the table. ``texts`` and ``learned`` are read several times.
+    """
+    pieces = tx.sentence_candidates(F.col(text_col))
+    ends = F.transform(pieces, lambda p: bare_word(F.substring_index(p, " ", -1)))
+    begins = F.transform(pieces, lambda p: F.regexp_replace(bare_word(F.substring_index(p, " ", 1)), r"\.$", ""))
+    places = texts.select(*key, F.posexplode(F.arrays_zip(ends.alias("word"), F.slice(begins, 2, F.size(begins)).alias("next"))
+                                             ).alias("at", "x")).select(*key, "at", "x.*")
+    places = places.where(F.col("next").isNotNull() & F.col("word").endswith("."))
+
+    def entries(kind: str, name: str) -> DataFrame:
+        return learned.where(F.col("kind") == kind).select(F.col("token").alias(name), F.lit(True).alias(f"_{kind}"))
+
+    pair = F.concat_ws(" ", "word", "next")
+    known = (places.withColumn("pair", pair).join(entries("abbreviation", "word"), "word", "left")
+             .join(entries("collocation", "pair"), "pair", "left").join(entries("sentence_starter", "next"), "next", "left"))
+    short = F.col("_abbreviation").isNotNull() | F.col("word").rlike(INITIAL)
+    open_places = known.where(F.col("_collocation").isNotNull() | (short & F.col("_sentence_starter").isNull()))
+    joined = open_places.groupBy(*key).agg(F.collect_set("at").alias("_joined"))
+    goes_on = F.coalesce(F.col("_joined"), F.array().cast("array<int>"))
+    rows = texts.join(joined, list(key), "left").select(*key, F.posexplode(F.split(tx.join_candidates(
+        pieces, lambda piece, i: F.array_contains(goes_on, i)), tx.BREAK)).alias("sentence_idx", "sentence"))
+    return rows.withColumn("sentence_idx", F.col("sentence_idx").cast("int"))
+
+
+def abbreviation_agreement(pairs: DataFrame, learned: DataFrame, listed: DataFrame) -> DataFrame:
+    """(abbrev, listed, learned, with_period, without_period): learned abbreviations beside a fixed list.
+
+    ``listed`` has the column abbrev; case makes no difference. The counts are those of the word with and
+    without its final period in ``pairs``, 0 for a word that does not occur.
+    """
+    both = (listed.select(F.lower("abbrev").alias("abbrev"), F.lit(1).alias("listed"), F.lit(0).alias("learned"))
+            .union(learned.where("kind = 'abbreviation'").select("token", F.lit(0), F.lit(1)))
+            .groupBy("abbrev").agg((F.max("listed") == 1).alias("listed"), (F.max("learned") == 1).alias("learned")))
+    forms = both.select("*", F.explode(F.array("abbrev", F.regexp_replace("abbrev", r"\.$", ""))).alias("word"))
+    counts = pairs.groupBy("word").agg(F.sum("n").alias("n"))
+    same = F.col("word") == F.col("abbrev")
+    return forms.join(counts, "word", "left").groupBy("abbrev", "listed", "learned").agg(
+        F.coalesce(F.sum(F.when(same, F.col("n"))), F.lit(0)).alias("with_period"),
+        F.coalesce(F.sum(F.when(~same, F.col("n"))), F.lit(0)).alias("without_period"))

@@ -111,7 +111,8 @@ def extract_article_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_of(spark, data_dir).select("path", ex.pmc_id(F.col("ids")).alias("pmc_id"))
 
 
-def flatten_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def flat_sections_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(path, part, section_idx, text, abstract_children) of every abstract and body section."""
     p = parsed_of(spark, data_dir).where(F.col("well_formed"))
     parts = F.concat(
         F.transform(ex.section_texts(F.coalesce("abstract_parts", F.array())),
@@ -120,7 +121,11 @@ def flatten_sections(spark: SparkSession, data_dir: str) -> DataFrame:
         F.transform(ex.section_texts(F.coalesce("body_parts", F.array())),
                     lambda t, i: F.struct(F.lit("body").alias("part"),
                                           i.alias("section_idx"), t.alias("text"))))
-    return p.select("path", F.inline(parts))
+    return p.select("path", F.inline(parts), "abstract_children")
+
+
+def flatten_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flat_sections_of(spark, data_dir).drop("abstract_children")
 
 
 def select_abstract_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,18 +167,24 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_sentence_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abbreviations, collocations and sentence starters learned from every kept abstract and
-    body section of the well-formed article files."""
-    s = ex.with_sections(parsed_of(spark, data_dir))
-    texts = s.select("path", F.inline(F.concat(
-        F.transform(F.coalesce("abs_sections", F.array().cast(ex.SECTIONS_TYPE)),
-                    lambda x: F.struct(F.lit("abstract").alias("part"), x["section_idx"]
-                                       .alias("section_idx"), x["text"].alias("text"))),
-        F.transform(F.coalesce("body_sections", F.array().cast(ex.SECTIONS_TYPE)),
-                    lambda x: F.struct(F.lit("body").alias("part"), x["section_idx"]
-                                       .alias("section_idx"), x["text"].alias("text"))))))
-    texts = bd.materialize(texts)
-    return punkt.learn_sentence_splitter(texts, ["path", "part", "section_idx"])
+    """Abbreviations, collocations and sentence starters learned from every abstract and body section."""
+    return punkt.learn_sentence_splitter(flatten_sections(spark, data_dir))
+
+
+def split_sentences_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentences of the kept abstract sections, by what the corpus teaches instead of the fixed abbreviations."""
+    sections = bd.materialize(flat_sections_of(spark, data_dir))
+    learned = bd.materialize(punkt.learn_sentence_splitter(sections))
+    kept = sections.where("part = 'abstract' and abstract_children >= 2").select(
+        "path", "section_idx", tx.normalize_ws(F.col("text")).alias("text")).where(F.length("text") >= 4)
+    return punkt.split_sentences(kept, learned, ["path", "section_idx"])
+
+
+def learned_abbreviation_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listed abbreviations are learned, which are missed, and which are learned besides."""
+    pairs = bd.materialize(punkt.word_pairs(flatten_sections(spark, data_dir)))
+    listed = corpus.read_table(spark, data_dir, "sentence_abbreviations")
+    return punkt.abbreviation_agreement(pairs, punkt.learn(pairs), listed)
 
 
 # --------------------------------------------------------------------------- text
