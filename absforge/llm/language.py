@@ -169,13 +169,22 @@ def score(models: Models, texts: list[str | None]) -> tuple[np.ndarray, np.ndarr
     """(summed log-probability per text and language, characters, letters)."""
     codes, text, n_letters = normalized(texts)
     total = np.zeros((len(texts), len(models.languages)))
-    for at in range(0, len(codes), CHUNK):
-        low = max(at - ORDER + 1, 0)
-        part = codes[low:at + CHUNK]
-        logs = log_probabilities(models, part, gram_hashes(part))[at - low:]
-        own = text[at:at + CHUNK]
-        first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-        total[own[first]] += np.add.reduceat(logs, first, axis=0, dtype=np.float64)
+    # A gap before each text, of a character that no model knows, keeps it apart from the text before.
+    gap = ORDER - 1
+    place = np.arange(len(codes)) + gap * (text + 1)
+    spaced = np.zeros(len(codes) + gap * len(texts), np.uint32)
+    spaced[place] = codes
+    owner = np.full(len(spaced), -1)
+    owner[place] = text
+    for at in range(0, len(spaced), CHUNK):
+        low = max(at - gap, 0)
+        part = spaced[low:at + CHUNK]
+        own = owner[at:at + CHUNK]
+        logs = log_probabilities(models, part, gram_hashes(part))[at - low:][own >= 0]
+        own = own[own >= 0]
+        first = np.flatnonzero(np.append(True, own[1:] != own[:-1])[:len(own)])
+        if len(first):
+            total[own[first]] += np.add.reduceat(logs, first, axis=0, dtype=np.float64)
     return total, np.bincount(text, minlength=len(texts)), n_letters
 
 

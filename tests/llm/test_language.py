@@ -61,3 +61,18 @@ def test_short_texts_in_unknown_languages_are_rejected(spark, docs):
     known = [text(rng, lang, n) for lang in SYLLABLES for n in (1, 2, 4, 8, 16)]
     got = language.with_language(docs([other, other[:60], *known]), language.fit(rows)).orderBy("doc_id").collect()
     assert [r.lang_rejected for r in got] == [True, True] + [False] * len(known)
+
+
+def test_a_text_scores_the_same_in_any_company(spark, docs):
+    _, rows = table(docs)
+    models = language.fit(rows)
+    rng = random.Random(5)
+    texts = ["ka", "lo re", "mi", *[text(rng, lang, n) for lang in SYLLABLES for n in (1, 3, 30)]]
+    alone = [language.score(models, [t])[0][0] for t in texts]
+    for _ in range(3):
+        order = rng.sample(range(len(texts)), len(texts))
+        together = language.score(models, [texts[i] for i in order])[0]
+        assert np.allclose(together, [alone[i] for i in order], rtol=1e-12)
+    one, many = ({r.doc_id: (r.lang_pred, round(r.lang_score, 9)) for r in language.with_language(
+        docs(texts).repartition(n), models).collect()} for n in (1, 50))
+    assert one == many
