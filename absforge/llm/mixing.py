@@ -79,17 +79,18 @@ def mix(docs: DataFrame, budget: float | None = None, evenness: float = EVENNESS
     """All columns of ``docs`` with mix_source, mix_tokens, mix_weight, mix_pass and mix_at.
 
     There is one row for each time a document is used, numbered by ``mix_pass`` from 0; ordering by ``mix_at``
-    gives the mix. ``budget`` is in tokens, by default as many as there are. Null and empty sources are
-    sources of their own. Texts without tokens cost nothing and come with their block. Repeated rows are used
+    gives the mix. ``budget`` is in tokens, by default as many as there are. An empty source is a
+    source of its own, a null one counts as "(none)". Columns of ``docs`` with the names of the new ones are replaced. Texts without tokens cost nothing and come with their block. Repeated rows are used
     each. A source of which less than one document fits its budget still gives its first one.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    own = ["mix_source", "mix_tokens", "mix_weight", "mix_pass", "mix_at", "mix_block", "mix_place"]
-    source = F.coalesce(docs[source_col].cast("string"), F.lit("(none)"))
-    rows = docs.drop(*own).withColumn("mix_source", source).withColumn("mix_tokens", tokens(docs[text_col]))
-    place = F.xxhash64(F.lit(SEED), docs[id_col].cast("string"))
-    rows = rows.withColumn("mix_place", place)
+    own = ["mix_source", "mix_tokens", "mix_weight", "mix_pass", "mix_at"]
+    place = F.xxhash64(F.lit(SEED), F.coalesce(docs[id_col].cast("string"), docs[text_col]))
+    # The documents' own columns stay in a struct, apart from those that are worked with.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c not in own]).alias("doc"),
+                       F.coalesce(docs[source_col].cast("string"), F.lit("(none)")).alias("mix_source"),
+                       tokens(docs[text_col]).alias("mix_tokens"), place.alias("mix_place"))
 
     sizes = rows.groupBy("mix_source").agg(F.sum("mix_tokens").alias("tokens"), F.count("*").alias("docs")).checkpoint()
     filled = sizes.where("tokens > 0")
@@ -133,8 +134,8 @@ def mix(docs: DataFrame, budget: float | None = None, evenness: float = EVENNESS
     inside = F.pmod(F.xxhash64("mix_place", "mix_pass"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     length = F.least(F.lit(1.0), passes - F.col("mix_pass"))
     at = (F.col("mix_pass") + length * F.pmod(spot + inside / F.lit(float(count)), F.lit(1.0))) / passes
-    return used.withColumn("mix_weight", F.col("weight")).withColumn("mix_at", at).drop(
-        "s", "b", "weight", "passes", "whole", "size", "rest", "upto", "mix_block", "mix_place")
+    return used.select("doc.*", "mix_source", "mix_tokens", F.col("weight").alias("mix_weight"), "mix_pass",
+                       at.alias("mix_at"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,3 +57,11 @@ def test_odd_tables(docs):
     rows = docs([None, "", "a b"], source=["x", None, "x"])
     assert sorted((r.doc_id, r.mix_tokens) for r in mixing.mix(rows).collect()) == [(1, 0), (2, 0), (3, 2)]
     assert mixing.mix(docs([None], source=["x"])).count() == 1
+
+
+def test_columns_of_any_name_come_back(docs):
+    names = ["s", "b", "size", "weight", "passes", "whole", "rest", "upto", "tokens", "mix_block"]
+    rows = docs(["a b", "c", None], source=["x", "y", "x"], **{n: [7, 8, 9] for n in names})
+    got = mixing.mix(rows, evenness=0.0)
+    assert got.columns == [*rows.columns, "mix_source", "mix_tokens", "mix_weight", "mix_pass", "mix_at"]
+    assert sorted(tuple(r[n] for n in ["doc_id", *names]) for r in got.collect()) == [(i, *[i + 6] * 10) for i in (1, 2, 3)]
