@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from absforge.llm import words as W
@@ -37,8 +37,9 @@ class Block(NamedTuple):
     offset: np.ndarray  # its position in the window
     size: np.ndarray    # words in the window
     words: np.ndarray   # word hashes, WINDOW to a row, unused ones zero
-    item: np.ndarray    # row of the item in ``ids``
+    item: np.ndarray    # rows in ``ids`` of the items that have it
     ids: pa.Array
+    owners: np.ndarray | None = None  # where each window's rows begin in ``item``
 
 
 def _words(data: np.ndarray, bounds: np.ndarray) -> W.Words:
@@ -104,18 +105,32 @@ def _shingle_counts(docs: DataFrame, text_col: str, keys: np.ndarray, singles: b
     return counts
 
 
+def _merged(block: Block) -> Block:
+    """Equal windows as one, with all their items; the order of the others stays."""
+    row = np.ascontiguousarray(np.column_stack([block.words, block.size.astype(np.uint64)]))
+    same = row.view(np.dtype((np.void, row.dtype.itemsize * row.shape[1]))).ravel()
+    _, at, window = np.unique(same, return_index=True, return_inverse=True)
+    order = np.argsort(at)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    pairs = np.unique(np.stack([place[window], block.item]), axis=1) if len(at) else np.zeros((2, 0), np.int64)
+    at = at[order]
+    return Block(*(x[at] if len(x) else x for x in block[:4]), pairs[1], block.ids,
+                 np.searchsorted(pairs[0], np.arange(len(at) + 1)))
+
+
 def _keyed(docs: DataFrame, text_col: str, ids: pa.Array, texts: pa.Array) -> Block:
     """The windows of a block of items, each keyed by the shingle that is rarest in the documents."""
     keys, block = _windows(ids, texts)
     known = np.unique(keys[keys != 0])
     if not len(known):
-        return block._replace(key=np.zeros(0, np.uint64), offset=np.zeros(0, np.int64))
+        return _merged(block._replace(key=np.zeros(0, np.uint64), offset=np.zeros(0, np.int64)))
     counts = _shingle_counts(docs, text_col, known, bool((block.size == 1).any()))
     rarity = np.where(keys == 0, np.iinfo(np.int64).max, counts[np.searchsorted(known, keys).clip(0, len(known) - 1)])
     offset = rarity.argmin(axis=1)
     key = keys[np.arange(len(keys)), offset]
     order = np.argsort(key, kind="stable")
-    return Block(key[order], offset[order], *(x[order] for x in block[2:5]), ids)
+    return _merged(Block(key[order], offset[order], *(x[order] for x in block[2:5]), ids))
 
 
 def blocks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
@@ -135,7 +150,7 @@ def blocks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_c
 
 
 def occurrences(found: W.Words, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first word, size, item row) of every window of the block that occurs in the texts."""
+    """(first word, size, window) wherever a window of the block occurs in the texts."""
     starts, which = [], []
     doc_end = np.repeat(found.first[1:], np.diff(found.first))
     doc_start = np.repeat(found.first[:-1], np.diff(found.first))
@@ -157,60 +172,65 @@ def occurrences(found: W.Words, block: Block) -> tuple[np.ndarray, np.ndarray, n
         which.append(window[same])
     start = np.concatenate(starts) if starts else np.zeros(0, np.int64)
     window = np.concatenate(which) if which else np.zeros(0, np.int64)
-    return start, block.size[window], block.item[window]
+    return start, block.size[window], window
 
 
-def _searcher(block: Block) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _searcher(block: Broadcast, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Appends the positions of hit words and the items to (text, id, ...); the last block leaves the text out
+    and appends the number of words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = block.value
         for batch in batches:
-            for row, to, data, bounds in W.pieces(batch.column(1)):
+            for row, to, data, bounds in W.pieces(batch.column(0)):
                 found = _words(data, bounds)
-                start, size, item = occurrences(found, windows)
+                start, size, which = occurrences(found, windows)
                 cover = np.zeros(len(found.hash) + 1, np.int64)
                 np.add.at(cover, start, 1)
                 np.add.at(cover, start + size, -1)
                 hit = np.flatnonzero(np.cumsum(cover)[:-1] > 0)
                 doc = np.searchsorted(found.first, start, "right") - 1
-                pairs = np.unique(np.stack([doc, item]), axis=1)
+                doc, which = np.unique(np.stack([doc, which]), axis=1)
+                owners = windows.owners[which + 1] - windows.owners[which]
+                item = windows.item[np.arange(owners.sum()) + np.repeat(windows.owners[which] - np.cumsum(owners) + owners, owners)]
+                pairs = np.unique(np.stack([np.repeat(doc, owners), item]), axis=1)
                 hits = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(hit, found.first).astype(np.int32)),
                     pa.array((hit - found.first[np.searchsorted(found.first, hit, "right") - 1]).astype(np.int32)))
                 items = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(pairs[0], np.arange(to - row + 1)).astype(np.int32)),
                     windows.ids.take(pa.array(pairs[1])))
-                yield pa.record_batch([batch.column(0).slice(row, to - row), pa.array(np.diff(found.first)),
-                                       hits, items], ["id", "n_words", "hits", "items"])
+                before = [c.slice(row, to - row) for c in batch.columns[last:]]
+                columns = [*before, hits, items, *([pa.array(np.diff(found.first))] if last else [])]
+                yield pa.record_batch(columns, [str(i) for i in range(len(columns))])
     return run
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """(id, n_words, hits, items) for every document.
+    """(id, n_words, hits, items) for every row of ``docs``, whatever its id.
 
     ``hits`` lists the positions of words inside an occurrence of a benchmark window, ``items`` the items
     with such windows, once each. Null and empty texts have no words and no hits; so have documents
-    when the benchmark is empty. Repeated items with one id count once. With more than one block of
-    items, rows that share an id are taken for one document.
+    when the benchmark is empty. Repeated items with one id count once.
     """
     sc = docs.sparkSession.sparkContext
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    found = docs.select(docs[text_col].alias("text"), docs[id_col].alias("id"))
     item = benchmark.schema[item_col].dataType.simpleString()
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, n_words long, hits array<int>, items array<{item}>"
-    parts = [rows.mapInArrow(_searcher(sc.broadcast(b)), schema)
-             for b in blocks(docs, benchmark, text_col, item_col, item_text_col)]
-    if not parts:
-        empty = _windows(pa.array([], pa.int64()), pa.array([], pa.string()))[1]._replace(
-            ids=pa.array([], pa.string() if item == "string" else pa.int64()))
-        parts = [rows.mapInArrow(_searcher(sc.broadcast(empty)), schema)]
-    if len(parts) == 1:
-        return parts[0].withColumn("items", F.array_distinct("items"))
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.union(part)
-    return merged.groupBy("id").agg(
-        F.max("n_words").alias("n_words"), *[F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
-                                             for c in ("hits", "items")])
+    columns = ["text string", f"id {found.schema['id'].dataType.simpleString()}"]
+    every = list(blocks(docs, benchmark, text_col, item_col, item_text_col))
+    if not every:
+        kind = pa.string() if item == "string" else pa.int64()
+        every = [_merged(_windows(pa.array([], pa.int64()), pa.array([], pa.string()))[1]._replace(ids=pa.array([], kind)))]
+    for i, block in enumerate(every):
+        last = i == len(every) - 1
+        columns += [f"hits{i} array<int>", f"items{i} array<{item}>"]
+        found = found.mapInArrow(_searcher(sc.broadcast(block), last),
+                                 ", ".join([*columns[1:], "n_words long"] if last else columns))
+
+    def together(name: str) -> Column:
+        return F.array_distinct(F.concat(*[F.col(f"{name}{i}") for i in range(len(every))])).alias(name)
+
+    return found.select("id", "n_words", together("hits"), together("items"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",

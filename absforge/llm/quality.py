@@ -21,8 +21,9 @@ from absforge.session import ship_package
 
 BITS = 18
 CHARACTERS = 3
-# Bounds of the labelled sample for each of the two labels: documents, and characters in all of them.
-DOCS_PER_LABEL = 2000
+# Bounds of the labelled sample for each of the two labels: documents, and characters in all of them. Up to 1000
+# documents, Spark ranks them within each task first, so few ids meet in one place.
+DOCS_PER_LABEL = 1000
 CHARS_PER_LABEL = 8_000_000
 # Every so many-th sampled document calibrates the probability and is not trained on.
 CALIBRATION = 4

@@ -169,13 +169,16 @@ def with_toxicity(docs: DataFrame, model: Classifier, id_col: str = "doc_id", te
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """The toxicity of every document, learned from the toxic labels outside the held-out fifth."""
+    """The toxicity of every document, learned from the toxic labels outside the held-out fifth.
+
+    The class prior is the share of toxic labels among these, held between 0.001 and 0.999.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out & F.col("toxic").isNotNull())
     share = labels.agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = labels.where("toxic = 1").select(F.col("doc_id").alias("id"))
-    model = fit(docs.where(~held_out), confirmed, min(max(share, 0.001), 0.5))
+    model = fit(docs.where(~held_out), confirmed, min(max(share, 0.001), 0.999))
     return with_toxicity(docs, model).select(
         F.col("id").alias("doc_id"), (F.crc32(F.col("id").cast("string")) % 5 == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

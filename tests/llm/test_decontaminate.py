@@ -65,3 +65,22 @@ def test_empty_tables(spark, docs):
     assert sorted((r.n_words, r.hits, r["items"]) for r in got) == [(0, [], []), (3, [], [])]
     one = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert decontaminate.contamination(docs([]), one).count() == 0
+
+
+def test_rows_that_share_an_id_stay_apart(spark, monkeypatch):
+    items = [(1, "one two three"), (2, "four five six"), (3, "seven eight nine")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(7, "one two three four"), (7, "four five six"), (None, "clean"), (None, "clean")],
+                                 "doc_id long, text string")
+    want = [(7, 3, [0, 1, 2], [2]), (7, 4, [0, 1, 2], [1]), (None, 1, [], []), (None, 1, [], [])]
+    for size in (1 << 20, 16):
+        monkeypatch.setattr(decontaminate, "BLOCK_BYTES", size)
+        got = decontaminate.contamination(docs, benchmark).collect()
+        assert sorted(((r.id, r.n_words, r.hits, r["items"]) for r in got), key=str) == want
+
+
+def test_long_repetitive_texts(spark, docs):
+    """Equal windows of an item count once, so the work does not grow with the product of both lengths."""
+    benchmark = spark.createDataFrame([(i, "same " * 4000) for i in range(3)], "item_id long, text string")
+    row = decontaminate.contamination(docs(["same " * 300_000]), benchmark).first()
+    assert (row.n_words, len(row.hits), sorted(row["items"])) == (300_000, 300_000, [0, 1, 2])

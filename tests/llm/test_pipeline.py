@@ -38,3 +38,14 @@ def test_steps_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert texts[205][1] == len(texts[205][0]) and texts[7][0] == rows[7][1]
     mixed = {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()}
     assert mixed <= set(texts) and len(mixed) > 0.8 * len(texts)
+
+
+def test_near_duplicates_are_told_apart_by_row(spark):
+    rng = random.Random(4)
+    a, b, c = (" ".join(f"w{rng.randrange(500)}" for _ in range(200)) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c + " "), (None, "alone on the page"), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, row string")
+    kept = corpus_pipeline.one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert got == sorted([(1, a), (2, b), (None, c + " "), (None, "alone on the page"), (4, None)], key=str)
