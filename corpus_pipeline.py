@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from absforge.llm import decontaminate, language, mixing, repeats, simhash
-from absforge.session import work_dir
+from absforge.session import materialize, work_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -20,10 +20,23 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    others = groups.where("id <> component").select(F.col("id").alias("_other")).distinct()
-    return docs.join(others, docs["doc_id"] == others["_other"], "left_anti")
+    """Keep one document of each group of near-duplicates: that with the smallest id, null first.
+
+    Rows are told apart by id and text, so a text of its own stays though its id occurs elsewhere. Of rows that
+    repeat both, one stays.
+    """
+    row = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text"))
+    groups = simhash.near_duplicate_groups(docs.select(row.alias("row"), "text"), id_col="row")
+    marks = materialize(groups.groupBy("id").agg(
+        F.max(F.col("id") != F.col("component")).alias("_other"), F.count("*").alias("_copies"))
+        .where("_other or _copies > 1").withColumnRenamed("id", "_row"))
+    # Rows without a mark are alone, and stay without being compared any further.
+    alone = docs.join(marks, row == marks["_row"], "left_anti")
+    repeated = marks.where("not _other")
+    if repeated.isEmpty():
+        return alone
+    copies = docs.join(repeated, row == repeated["_row"]).dropDuplicates(["_row"])
+    return alone.union(copies.select(*[docs[c] for c in docs.columns]))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
