@@ -418,6 +418,12 @@ def shuffle_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sh.shuffle_epochs(shard_files_of(spark, data_dir), SHARD_PATTERN, epochs=3, seed=45)
 
 
+def shuffle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all sound shards in a new random order for each of three epochs."""
+    files = shard_files_of(spark, data_dir).where(F.col("path").endswith(".bin"))
+    return sh.shuffle_examples(bd.materialize(sh.decode_valid_shards(files)), epochs=3, seed=45)
+
+
 def examples_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     files = shard_files_of(spark, data_dir).where(F.col("path").endswith(".bin"))
     out = work_dir(spark, "examples")

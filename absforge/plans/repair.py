@@ -6,7 +6,7 @@ hold the same number, give or take one. The old files stay as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from absforge.plans.build import DEFAULT_SHARDS, new_version, publish
@@ -15,21 +15,11 @@ from absforge.sources import shards as sh
 
 
 def dealt_records(records: DataFrame, num_shards: int) -> DataFrame:
-    """Add ``split`` and ``shard`` to records (path, record_idx): runs of equal length in the order of path.
-
-    A record's place in its split is the number of records in earlier files, from one count per file, plus
-    its place in its own, so nothing is sorted.
-    """
+    """Add ``split`` and ``shard`` to records (path, record_idx): runs of equal length in the order of path."""
     if num_shards < 1:
         raise ValueError("num_shards must be at least 1")
-    order = Window.partitionBy("split").orderBy("path")
-    files = records.groupBy(sh.split_of_path(F.col("path")).alias("split"), "path").agg(F.count("*").alias("_n"))
-    files = files.select("path", "split", (F.sum("_n").over(order) - F.col("_n")).alias("_before"),
-                         F.sum("_n").over(Window.partitionBy("split")).alias("_all"))
-    place = F.col("_before") + F.col("record_idx")
-    return records.join(files, "path").withColumn("shard", F.expr("(_before + record_idx) * %d div _all" % num_shards)
-                                                  .cast("int")).withColumn("_key", F.format_string("%020d", place)
-                                                                           ).drop("_before", "_all")
+    return (sh.with_places(records).withColumn("shard", F.expr(f"place * {num_shards} div total").cast("int"))
+            .withColumn("_key", F.format_string("%020d", "place")).drop("place", "total"))
 
 
 def repair_shards(files: DataFrame, out: str, num_shards: int = DEFAULT_SHARDS) -> str:

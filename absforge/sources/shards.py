@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader,
                                     InputPartition, WriterCommitMessage)
@@ -173,11 +173,16 @@ def shuffle_epochs(files: DataFrame, pattern: str, epochs: int, seed: int) -> Da
                     "path", "record_idx", "article", "abstract"))
 
 
-def stream_records(src, name: str) -> Iterator[tuple[int, int, str, str]]:
-    """(record_idx, offset, article, abstract) of an open shard file, one record in memory at a time. A cut or
-    undecodable record raises an error with its offset."""
-    offset, idx, end = 0, 0, src.size()
-    while head := src.read(8):
+def stream_records(src, name: str, offset: int = 0, idx: int = 0, upto: int | None = None
+                   ) -> Iterator[tuple[int, int, str, str]]:
+    """(record_idx, offset, article, abstract) of an open shard file, one record in memory at a time.
+
+    Reading begins at the record ``idx``, which starts at ``offset``, and ends before the byte ``upto``. A cut or
+    undecodable record raises an error with its offset.
+    """
+    src.seek(offset)
+    end = src.size()
+    while (upto is None or offset < upto) and (head := src.read(8)):
         if len(head) < 8:
             raise codec.ShardFormatError(name, offset, "cut inside the length prefix")
         (size,) = codec.RECORD_LENGTH.unpack(head)
@@ -253,6 +258,110 @@ def read_shards_of(listing: DataFrame, root: str) -> DataFrame:
                             "split string, shard int, record_idx long, article string, abstract string")
 
 
+INDEX_SCHEMA = "path string, record_idx long, byte_offset long, byte_length long"
+# Bytes of a shard that one step reads, at most and but for a longer record.
+PART_BYTES = 64 << 20
+
+
+def index_records(files: DataFrame, root: str) -> DataFrame:
+    """(path, record_idx, byte_offset, byte_length) of the records in shard ``files`` (path, relative to ``root``).
+
+    The bytes are those of the length field and the payload. A damaged file has its records before the first bad
+    one. Files are read record by record; each is listed by one task.
+    """
+    schema = pa.schema([("path", pa.string()), *((n, pa.int64()) for n in ("record_idx", "byte_offset", "byte_length"))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = filesystem(root)
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                found = []
+                with fs.open_input_file(f"{base.rstrip('/')}/{path}") as src:
+                    try:
+                        for idx, offset, _, _ in stream_records(src, path):
+                            found.append((path, idx, offset, src.tell() - offset))
+                    except codec.ShardFormatError:
+                        pass  # the index ends where the good records do
+                columns = zip(*found) if found else [[]] * 4
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    ship_package(files.sparkSession)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path").repartition(tasks, "path").mapInArrow(run, INDEX_SCHEMA)
+
+
+def read_indexed(index: DataFrame, root: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The records that ``index`` names, with article and abstract.
+
+    A shard is read in parts of ``part_bytes``, each from its first record on and by any task, so a large shard
+    is no longer the work of one. The index may be cut to some records; those between the first and the last of
+    a part are read with them and left out.
+    """
+    schema = pa.schema([("path", pa.string()), *((n, pa.int64()) for n in ("record_idx", "byte_offset", "byte_length")),
+                        ("article", pa.string()), ("abstract", pa.string())])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        fs, base = filesystem(root)
+        for batch in batches:
+            for path, start, upto, first, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+                wanted = set(wanted)
+                with fs.open_input_file(f"{base.rstrip('/')}/{path}") as src:
+                    for idx, offset, article, abstract in stream_records(src, path, start, first, upto):
+                        if idx in wanted:
+                            yield (path, idx, offset, src.tell() - offset, article, abstract)
+
+    ship_package(index.sparkSession)
+    part = F.floor(F.col("byte_offset") / part_bytes).alias("part")
+    parts = index.groupBy("path", part).agg(
+        F.min("byte_offset").alias("start"), F.max(F.col("byte_offset") + F.col("byte_length")).alias("upto"),
+        F.min("record_idx").alias("first"), F.collect_list("record_idx").alias("wanted"))
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parts.repartition(tasks, "path", "part").drop("part").mapInArrow(
+        lambda batches: _in_batches(rows(batches), schema), INDEX_SCHEMA + ", article string, abstract string")
+
+
+def with_places(records: DataFrame) -> DataFrame:
+    """Add to records (path, record_idx) their ``split``, ``place`` and ``total``, the records of the split.
+
+    Places count from 0 in the order of path and record. They come from one count per file, so no record is
+    sorted; ``records`` is read twice.
+    """
+    order = Window.partitionBy("split").orderBy("path")
+    files = records.groupBy(split_of_path(F.col("path")).alias("split"), "path").agg(F.count("*").alias("_n"))
+    files = files.select("path", "split", (F.sum("_n").over(order) - F.col("_n")).alias("_before"),
+                         F.sum("_n").over(Window.partitionBy("split")).alias("total"))
+    return records.join(files, "path").withColumn("place", F.col("_before") + F.col("record_idx")).drop("_before")
+
+
+# Rounds of the shuffle; half the records change places in each.
+SHUFFLE_ROUNDS = 64
+
+
+def shuffled_place(place: Column, total: Column, *key: Column) -> Column:
+    """Where a random permutation of the numbers below ``total``, chosen by ``key``, puts ``place``.
+
+    This is the swap-or-not shuffle: every round pairs the numbers by a random sum and swaps each pair or not, by
+    a hash of its larger number. So each number finds its place alone, and nothing is sorted.
+    """
+    def swapped(x: Column, i: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(*key, i), total) - x, total)
+        return F.when(F.pmod(F.xxhash64(i, *key, F.greatest(x, other)), F.lit(2)) == 0, x).otherwise(other)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS)), place.cast("long"), swapped)
+
+
+def shuffle_examples(records: DataFrame, epochs: int, seed: int) -> DataFrame:
+    """(epoch, split, position, path, record_idx, article, abstract): all records in a new random order per epoch.
+
+    Records of all shards of a split are mixed. ``records`` (path, record_idx, article, abstract) is read twice,
+    so pass a staged table; seed and records alone fix the order.
+    """
+    if epochs < 1:
+        raise ValueError("epochs must be at least 1")
+    rows = with_places(records).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    position = shuffled_place(F.col("place"), F.col("total"), F.lit(seed), F.col("epoch"), F.col("split"))
+    return rows.select("epoch", "split", position.alias("position"), "path", "record_idx", "article", "abstract")
+
+
 # --------------------------------------------------------------------------- writing
 
 def shard_path(root: str, split: str, shard: int | str) -> str:
