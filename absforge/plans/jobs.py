@@ -23,7 +23,7 @@ from absforge.operators.parse import parse_articles as parse_files
 from absforge.operators.tokenize import tokenize_articles as tokenize_frame
 from absforge.operators.tokenize import tokenize_text
 from absforge.plans import build as bd
-from absforge.plans import repair
+from absforge.plans import encode, repair
 from absforge.session import work_dir
 from absforge.sources import corpus
 from absforge.sources import shards as sh
@@ -512,6 +512,13 @@ def write_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.join(written, "split").select("split", "records", "bytes", "files")
 
 
+def encode_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset as token ids and count vectors, read back from where it was written."""
+    out = work_dir(spark, "encoded")
+    encode.encode_dataset(bd.materialize(dataset_of(spark, data_dir)), out)
+    return encode.read_encoded(spark, out)
+
+
 def write_dataset_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "dataset")
     bd.write_dataset_table(dataset_of(spark, data_dir), out)
