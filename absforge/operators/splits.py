@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from absforge.operators.ranking import with_global_rank
+
 SPLITS = ("train", "val", "test")
 SPLIT_SEED = 45
 PUBLISHED_FILES = {"train_ids.txt": "train", "val_ids.txt": "val", "test_ids.txt": "test"}
@@ -29,6 +31,24 @@ def split_dataset(articles: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return articles.withColumn("split", split_of(F.col("pmc_id"), seed))
 
 
+def split_by_directory(articles: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """(path, pmc_id, directory, split): 90/5/5 within every top-level directory, and over all.
+
+    Articles with one pmc_id are a group that stays together, in the directory of its first path ('' for a path
+    without one). Groups are ranked by directory and then at random; every twentieth is 'val', and so is every
+    twentieth 'test', half-way between those. So no run of groups, and no directory, is off by more than one.
+    ``articles`` is read twice.
+    """
+    first = F.min("path")
+    groups = articles.groupBy("pmc_id").agg(
+        F.when(F.contains(first, F.lit("/")), F.substring_index(first, "/", 1)).otherwise("").alias("directory"))
+    order = [F.col("directory"), F.xxhash64(F.lit(seed), "pmc_id"), F.col("pmc_id")]
+    turn = F.pmod(F.col("_rank") + seed, F.lit(20))
+    ranked = with_global_rank(groups, order, "_rank").select(
+        "pmc_id", "directory", F.when(turn == 0, "val").when(turn == 10, "test").otherwise("train").alias("split"))
+    return articles.select("path", "pmc_id").join(ranked, "pmc_id").select("path", "pmc_id", "directory", "split")
+
+
 def random_split(articles: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """The sampling split (0.9/0.1, then the remainder halved) as a ``split`` column.
 

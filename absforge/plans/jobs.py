@@ -220,6 +220,11 @@ def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.split_dataset(articles_of(spark, data_dir)).select("path", "pmc_id", "split")
 
 
+def split_dataset_by_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete articles split 90/5/5 within every journal directory."""
+    return sp.split_by_directory(bd.materialize(articles_of(spark, data_dir).select("path", "pmc_id")))
+
+
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     # The bucket sizes and the rows both come from this small table.
     d = bd.materialize(sp.split_dataset(articles_of(spark, data_dir)).select("path", "split"))
