@@ -87,8 +87,9 @@ def mix(docs: DataFrame, budget: float | None = None, evenness: float = EVENNESS
     checkpoint_dir(spark)
     own = ["mix_source", "mix_tokens", "mix_weight", "mix_pass", "mix_at"]
     place = F.xxhash64(F.lit(SEED), F.coalesce(docs[id_col].cast("string"), docs[text_col]))
-    # The documents' own columns stay in a struct, apart from those that are worked with.
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c not in own]).alias("doc"),
+    # The documents' own columns go by number, apart from those that are worked with.
+    kept = {f"doc_{i}": c for i, c in enumerate(c for c in docs.columns if c not in own)}
+    rows = docs.select(*[docs[c].alias(name) for name, c in kept.items()],
                        F.coalesce(docs[source_col].cast("string"), F.lit("(none)")).alias("mix_source"),
                        tokens(docs[text_col]).alias("mix_tokens"), place.alias("mix_place"))
 
@@ -134,8 +135,8 @@ def mix(docs: DataFrame, budget: float | None = None, evenness: float = EVENNESS
     inside = F.pmod(F.xxhash64("mix_place", "mix_pass"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     length = F.least(F.lit(1.0), passes - F.col("mix_pass"))
     at = (F.col("mix_pass") + length * F.pmod(spot + inside / F.lit(float(count)), F.lit(1.0))) / passes
-    return used.select("doc.*", "mix_source", "mix_tokens", F.col("weight").alias("mix_weight"), "mix_pass",
-                       at.alias("mix_at"))
+    return used.select(*[F.col(name).alias(c) for name, c in kept.items()], "mix_source", "mix_tokens",
+                       F.col("weight").alias("mix_weight"), "mix_pass", at.alias("mix_at"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
