@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from absforge.functions import text as tx
+from absforge.operators import align
 from absforge.operators import checks as ck
 from absforge.operators import punkt
 from absforge.operators import extract as ex
@@ -343,6 +344,12 @@ def abstract_novelty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.abstract_novelty_report(dataset_of(spark, data_dir))
 
 
+def extractive_oracle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article sentences that together best reproduce each abstract, and how the opening compares."""
+    return align.extractive_oracle(sp.split_dataset(complete_sections_of(spark, data_dir)),
+                                   abbreviations_of(spark, data_dir))
+
+
 def article_id_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     p = parsed_of(spark, data_dir).where(F.col("well_formed"))
     return p.select("path", F.posexplode("ids").alias("position", "_id")).select(
@@ -531,6 +538,16 @@ def write_dataset_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     "processed_abstract", "processed_full_text")
 
 
+def build_section_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abstract sections with the body section each draws on most; those that have one are written as shards."""
+    pairs = bd.materialize(align.section_pairs(sp.split_dataset(complete_sections_of(spark, data_dir)),
+                                               abbreviations_of(spark, data_dir)))
+    examples = pairs.where("article is not null").withColumnsRenamed(
+        {"abstract": "processed_abstract", "article": "processed_full_text"})
+    bd.write_examples(examples, work_dir(spark, "sections"), key=("path", "abstract_section"))
+    return pairs
+
+
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "build")
     return bd.build_dataset(files_of(spark, data_dir), out, abbreviations_of(spark, data_dir))

@@ -136,6 +136,28 @@ def sentences(text: str, abbrevs: set[str]) -> list[str]:
     return out
 
 
+def render_abstract(texts: list[str], abbrevs: set[str]) -> str:
+    return " ".join("<sec>" + " ".join(f"<s>{x} </s>" for x in sentences(t, abbrevs)) + "</sec>" for t in texts)
+
+
+def render_full_text(texts: list[str]) -> str | None:
+    out = []
+    prev_ws = False
+    for ch in " ".join(f"<sec> {t} </sec>" for t in texts):
+        if is_ws(ch):
+            if not prev_ws:
+                out.append(" ")
+            prev_ws = True
+        else:
+            out.append(ch)
+            prev_ws = False
+    text = "".join(out)
+    if text.startswith(" "):
+        text = text[1:]
+    text = text.replace(" .", ".").replace(" ,", ",")
+    return text if len(text) >= 10 else None
+
+
 def extract(data: bytes, abbrevs: set[str]) -> dict:
     """pmc_id, abstract, full_text and kept sections of one file (all None if malformed)."""
     res = {"well_formed": False, "pmc_id": None, "abstract": None, "full_text": None,
@@ -171,11 +193,7 @@ def extract(data: bytes, abbrevs: set[str]) -> dict:
                     kept.append((i, t))
         res["abs_sections"] = kept
         if kept:
-            rendered = []
-            for _, t in kept:
-                rendered.append("<sec>" + " ".join(f"<s>{x} </s>" for x in sentences(t, abbrevs))
-                                + "</sec>")
-            res["abstract"] = " ".join(rendered)
+            res["abstract"] = render_abstract([t for _, t in kept], abbrevs)
 
     body = next((e for e in elements if local(e) == "body"), None)
     if body is not None:
@@ -185,22 +203,7 @@ def extract(data: bytes, abbrevs: set[str]) -> dict:
             if len(t.split()) > 5:
                 kept.append((i, norm(t)))
         res["body_sections"] = kept
-        joined = " ".join(f"<sec> {t} </sec>" for _, t in kept)
-        out = []
-        prev_ws = False
-        for ch in joined:
-            if is_ws(ch):
-                if not prev_ws:
-                    out.append(" ")
-                prev_ws = True
-            else:
-                out.append(ch)
-                prev_ws = False
-        text = "".join(out)
-        if text.startswith(" "):
-            text = text[1:]
-        text = text.replace(" .", ".").replace(" ,", ",")
-        res["full_text"] = text if len(text) >= 10 else None
+        res["full_text"] = render_full_text([t for _, t in kept])
     return res
 
 
