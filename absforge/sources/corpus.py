@@ -38,16 +38,6 @@ def read_corpus_table(spark: SparkSession, folder: str, table: str = "nxml_files
     return read_table(spark, folder, table)
 
 
-def relative_path(spark: SparkSession, root: str, path: str = "path") -> Column:
-    """A file source's fully qualified ``path`` made relative to ``root``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    qualified = fs.makeQualified(hadoop_path).toString().rstrip("/") + "/"
-    return F.when(F.col(path).startswith(qualified),
-                  F.expr(f"substring({path}, {len(qualified) + 1})")).otherwise(F.col(path))
-
-
 def is_article_name(path: Column) -> Column:
     """True when the file name ends exactly (case-sensitively) in '.nxml'."""
     return file_name(path).endswith(ARTICLE_SUFFIX)

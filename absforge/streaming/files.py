@@ -1,5 +1,10 @@
 """Structured Streaming variants of the dataset jobs over a folder where files keep arriving.
 
+Spark's own file streams skip hidden and empty files and remember every file they saw. Here
+:func:`note_arrivals` lists new files in a table, and :func:`file_stream` follows that table. Call the first
+as often as new files should be looked for; any number of streams can follow one table.
+
+* :func:`digest_stream` - path, length and digest of every file.
 * :func:`extract_articles_stream` - complete articles appended once each to a Parquet table; the
   file sink and the checkpoint make every file count exactly once across restarts.
 * :func:`token_counts_stream` - running training token counts held in the streaming state store;
@@ -25,35 +30,53 @@ from absforge.operators import vocab as vc
 from absforge.operators.extract import extract_articles
 from absforge.operators.tokenize import tokenize_articles
 from absforge.session import materialize
-from absforge.sources import corpus
+from absforge.sources import corpus, folder
 from absforge.sources import shards as sh
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
-# A file found with an old modification time is still new to the stream.
+# A part of the arrivals table that has waited long is still new to the stream.
 _NO_AGE_LIMIT = "365000d"
 
 
-def file_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
-                glob: str | None = None) -> DataFrame:
-    """A stream of (path relative to root, modification_time, length, content) of new files."""
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", "true")
-              .option("maxFileAge", _NO_AGE_LIMIT))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.load(root)
-    return stream.select(corpus.relative_path(spark, root).alias("path"),
-                         F.col("modificationTime").alias("modification_time"),
-                         "length", "content")
+def note_arrivals(spark: SparkSession, root: str, arrivals: str, files_per_part: int = 10_000) -> None:
+    """Append to the table ``arrivals`` the files below ``root`` that it does not list yet.
+
+    The table holds each path once, so it is the only progress kept of the folder, and never more than one
+    listing. Files of any name, size and age count, hidden and empty ones too. A stopped run leaves what it
+    committed, and the next one adds the rest. One run at a time may write to a table. Files must appear whole,
+    by a rename, and stay; one that changes later does not come again.
+    """
+    spark.createDataFrame([], folder.LISTING_SCHEMA).write.mode("ignore").parquet(arrivals)
+    known = spark.read.schema(folder.LISTING_SCHEMA).parquet(arrivals)
+    new = folder.list_files(spark, root).join(known, "path", "left_anti")
+    if not new.isEmpty():         # an empty append would add a file each time
+        # The listing has a partition for each folder; gathered, they make few parts.
+        new.repartition("path").write.mode("append").option("maxRecordsPerFile", files_per_part).parquet(arrivals)
+
+
+def file_stream(spark: SparkSession, root: str, arrivals: str, parts_per_trigger: int | None = None) -> DataFrame:
+    """A stream of (path relative to root, modification_time, length, content) of the files in ``arrivals``.
+
+    Spark follows the parts of that table, so its own record has an entry for each part and not for each file.
+    """
+    reader = spark.readStream.schema(folder.LISTING_SCHEMA).option("maxFileAge", _NO_AGE_LIMIT)
+    if parts_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(parts_per_trigger))
+    return folder.with_content(reader.parquet(arrivals), root)
 
 
 def _start(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def digest_stream(files: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+    """Append path, length and SHA-256 digest of every arriving file to the Parquet table ``table``."""
+    digests = files.select("path", F.octet_length("content").cast("long").alias("length"),
+                           F.sha2("content", 256).alias("sha256"))
+    writer = (digests.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", table))
+    return _start(writer, trigger)
+
+
 def extract_articles_stream(files: DataFrame, abbreviations: Sequence[str], table: str,
                             checkpoint: str, trigger: dict | None = None):
     """Append the complete articles of arriving article files to the Parquet table ``table``."""
