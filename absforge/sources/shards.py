@@ -80,10 +80,13 @@ def _decode_batches(strict: bool):
             cols = {"path": [], "record_idx": [], "article": [], "abstract": []}
             for path, content in zip(batch.column("path").to_pylist(),
                                      batch.column("content").to_pylist()):
-                data = content or b""
-                if not strict and not codec.check_shard(path, data)[1]:
+                try:
+                    records = list(codec.iter_records(path, content or b""))
+                except codec.ShardFormatError:
+                    if strict:
+                        raise
                     continue
-                for idx, _, article, abstract in codec.iter_records(path, data):
+                for idx, _, article, abstract in records:
                     cols["path"].append(path)
                     cols["record_idx"].append(idx)
                     cols["article"].append(article)
