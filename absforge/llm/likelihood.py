@@ -54,7 +54,8 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for _, _, data, bounds in W.pieces(column):
         found = W.words(data, bounds, W.SPACED, W.LOWER)
         hashes.append(np.insert(found.hash, found.first[1:], np.uint64(END)))
-        endings.append(np.insert(ENDING[data[found.end - 1]].astype(np.int16), found.first[1:], 0))
+        # Lower-cased like the hash, so that equal words have equal endings.
+        endings.append(np.insert(ENDING[W.LOWER[data[found.end - 1]]].astype(np.int16), found.first[1:], 0))
         sizes.append(np.diff(found.first) + 1)
     if not sizes:
         return np.zeros(0, np.uint64), np.zeros(0, np.int16), np.zeros(1, np.int64)
