@@ -71,6 +71,17 @@ def _placed(added: DataFrame, kept: DataFrame, touched: DataFrame, num_shards: i
     return ranked.join(places, ["split", "_place"]).select("path", *SLOT)
 
 
+def _owned_records(owners: DataFrame, root: str) -> DataFrame:
+    """The stored records of the shards in ``owners`` (split, shard, version, record_idx, path, change), with path
+    and change.
+
+    Spark takes the size of the records for that of the short list of shards they are read from, and would send
+    all texts through its driver to every executor. So both sides are sorted and merged instead.
+    """
+    records = sh.read_shards_of(owners.select(*SLOT, "version").distinct(), root)
+    return records.hint("merge").join(owners.select(*SLOT, "record_idx", "path", "change"), [*SLOT, "record_idx"])
+
+
 def update_dataset(files: DataFrame, root: str, listing: DataFrame | None = None) -> str | None:
     """Make the dataset below ``root`` that of ``files`` (path, modification_time, length, content).
 
@@ -99,8 +110,7 @@ def update_dataset(files: DataFrame, root: str, listing: DataFrame | None = None
     # A shard holds its articles in the order of their paths, so the table says which record is whose.
     owners = stored.join(rewritten, SLOT, "left_semi").withColumn(
         "record_idx", F.row_number().over(Window.partitionBy(*SLOT).orderBy("path")).cast("long") - 1)
-    old = sh.read_shards_of(owners.select(*SLOT, "version").distinct(), root)
-    old = materialize(old.join(owners.select(*SLOT, "record_idx", "path", "change"), [*SLOT, "record_idx"]))
+    old = materialize(_owned_records(owners, root))
     texts = [F.col("processed_full_text").alias("article"), F.col("processed_abstract").alias("abstract")]
     new = added.join(places.select("path", "shard"), "path")
     rows = (old.where("change = ''").select(*SLOT, "article", "abstract", F.col("path").alias("_key"))

@@ -74,6 +74,14 @@ def test_update_to_nothing_and_back(spark, corpora):
     assert outputs(spark, root) == first
 
 
+def test_stored_texts_are_not_broadcast(spark):
+    # Made-up owners of records; only the plan is looked at.
+    owners = spark.createDataFrame([("train", 1, "v", 0, "p", "")],
+                                   "split string, shard int, version string, record_idx long, path string, change string")
+    plan = update._owned_records(owners, tempfile.mkdtemp())._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_second_write_replaces_shards(spark, sf001):
     root = tempfile.mkdtemp(prefix="absforge-shards-")
     dataset = bd.materialize(jobs.dataset_of(spark, sf001))
