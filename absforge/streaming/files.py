@@ -47,7 +47,7 @@ def note_arrivals(spark: SparkSession, root: str, arrivals: str, files_per_part:
     """
     spark.createDataFrame([], folder.LISTING_SCHEMA).write.mode("ignore").parquet(arrivals)
     known = spark.read.schema(folder.LISTING_SCHEMA).parquet(arrivals)
-    new = folder.list_files(spark, root).join(known, "path", "left_anti")
+    new = materialize(folder.list_files(spark, root).join(known, "path", "left_anti"))
     if not new.isEmpty():         # an empty append would add a file each time
         # The listing has a partition for each folder; gathered, they make few parts.
         new.repartition("path").write.mode("append").option("maxRecordsPerFile", files_per_part).parquet(arrivals)
