@@ -96,7 +96,8 @@ def _train_tokens(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def _write(df: DataFrame, store: str, table: str, version: int) -> None:
-    (df.withColumn("v", F.lit(version)).write.mode("append")
+    # One task writes a bucket, so it gets one file and not one from every task.
+    (df.repartition("bucket").withColumn("v", F.lit(version)).write.mode("append")
      .partitionBy("bucket", "v").parquet(f"{store.rstrip('/')}/{table}"))
 
 

@@ -45,6 +45,15 @@ def test_merge_after_a_stop_between_its_writes(spark, monkeypatch):
     assert {r.token: r.freq for r in merge.read_counts(spark, store).collect()} == want
 
 
+def test_a_merge_writes_one_file_a_bucket(spark):
+    store = tempfile.mkdtemp(prefix="absforge-merge-")
+    rows = spark.range(400).repartition(8).select((F.col("id") % 5).alias("bucket"), "id")
+    merge._write(rows, store, "counts", 1)
+    written = spark.read.parquet(f"{store}/counts")
+    assert written.count() == 400
+    assert written.select(F.input_file_name()).distinct().count() == 5
+
+
 def test_control_characters_stay_inside_words(spark):
     df = spark.createDataFrame([("a\x01b c\x02d. E ... f.",)], "text string")
     row = df.select(tx.tokenize(F.col("text"), []).alias("t"),
