@@ -8,7 +8,7 @@ import pytest
 from absforge.plans import encode, jobs
 from absforge.session import materialize
 
-from conftest import data_dir
+from tables import data_dir
 
 
 @pytest.mark.parametrize("scale, cap", [("sf0.01", 300), ("odd", 200_000)])

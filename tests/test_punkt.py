@@ -8,7 +8,7 @@ import pytest
 from absforge.operators import punkt
 from absforge.plans import jobs
 
-from conftest import data_dir
+from tables import data_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
