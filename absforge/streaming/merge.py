@@ -39,7 +39,6 @@ from absforge.sources.shards import filesystem
 DEFAULT_BUCKETS = 1024
 ARTICLE_COLUMNS = ["pmc_id", "path", "modification_time", "abstract", "full_text",
                    "processed_abstract", "processed_full_text"]
-_KEY = ["pmc_id", "path", "modification_time"]
 _COMMIT = re.compile(r"^v(\d+)(\.started)?$")
 
 
@@ -108,29 +107,31 @@ def merge_batch(spark: SparkSession, store: str, batch_files: DataFrame,
     versions = committed_versions(store)
     version = max((int(m.group(1)) for m in _markers(store)), default=0) + 1
     _mark(store, f"v{version:06d}.started")
-    processed = process_articles(batch_files, abbreviations)
-    # The parsed batch feeds the merge three times; parse it once.
+    # The parsed batch feeds the merge twice; parse it once.
     incoming = materialize(
-        processed.join(batch_files.select("path", "modification_time"), "path")
+        process_articles(batch_files, abbreviations, keep=["modification_time"])
         .select(*ARTICLE_COLUMNS)
         .withColumn("bucket", F.pmod(F.xxhash64("pmc_id"), F.lit(buckets)).cast("int")))
     touched = incoming.select("bucket").distinct()
 
+    rows = incoming.withColumn("_stored", F.lit(False))
     old = _current(spark, store, "articles", versions)
-    old = None if old is None else old.join(touched, "bucket", "left_semi")
-    union = incoming if old is None else old.select("bucket", *ARTICLE_COLUMNS).unionByName(incoming)
-    order = ["modification_time", "path", "abstract", "full_text", "processed_abstract",
-             "processed_full_text"]
-    # Materialized once: both tables derive from it, and neither write then reads its own path.
-    winners = materialize(union.groupBy("bucket", "pmc_id").agg(F.max(F.struct(*order)).alias("_w"))
-                          .select("bucket", "pmc_id", "_w.*"))
-
-    if old is None:
-        delta = _train_tokens(winners, 1)
-    else:
-        added = winners.join(old.select(*_KEY), _KEY, "left_anti")
-        removed = old.join(winners.select(*_KEY), _KEY, "left_anti")
-        delta = _train_tokens(added, 1).unionByName(_train_tokens(removed, -1))
+    if old is not None:
+        rows = rows.unionByName(old.join(touched, "bucket", "left_semi").select("bucket", *ARTICLE_COLUMNS)
+                                .withColumn("_stored", F.lit(True)))
+    version_of = F.struct("modification_time", "path", "abstract", "full_text", "processed_abstract",
+                          "processed_full_text")
+    # Dealt by bucket, each text moves once and meets the row it may replace. Materialized once: both tables
+    # derive from it, and neither write then reads its own path.
+    winners = materialize(
+        rows.repartition("bucket").groupBy("bucket", "pmc_id")
+        .agg(F.max(version_of).alias("_w"), F.max(F.when(F.col("_stored"), version_of)).alias("_old"))
+        .withColumn("_changed", ~F.col("_w").eqNullSafe(F.col("_old")))
+        .select("bucket", "pmc_id", "_w.*", "_changed", F.when(F.col("_changed"), F.col("_old")).alias("_old")))
+
+    changed = winners.where("_changed")
+    delta = _train_tokens(changed, 1).unionByName(
+        _train_tokens(changed.where("_old is not null").select("bucket", "pmc_id", "_old.*"), -1))
     old_counts = _current(spark, store, "counts", versions)
     if old_counts is not None:
         delta = old_counts.join(touched, "bucket", "left_semi").unionByName(delta)

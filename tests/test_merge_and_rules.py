@@ -45,6 +45,19 @@ def test_merge_after_a_stop_between_its_writes(spark, monkeypatch):
     assert {r.token: r.freq for r in merge.read_counts(spark, store).collect()} == want
 
 
+def test_counts_follow_a_text_replaced_under_the_same_path_and_time(spark):
+    store = tempfile.mkdtemp(prefix="absforge-merge-")
+    first = batch(spark, *range(1, 9))
+    # Made-up correction: more text in files of the same name and age.
+    second = first.withColumn("content", F.expr("replace(cast(content AS string), '<p>', '<p>zzz ')").cast("binary"))
+    for files in (first, second, first):
+        merge.merge_batch(spark, store, files, [], buckets=4)
+    train = merge.read_articles(spark, store).where(merge.sp.split_of(F.col("pmc_id")) == "train").collect()
+    want = Counter(t for r in train for t in f"{r.processed_abstract} {r.processed_full_text}".split())
+    assert want["zzz"] > 0
+    assert {r.token: r.freq for r in merge.read_counts(spark, store).collect()} == want
+
+
 def test_a_merge_writes_one_file_a_bucket(spark):
     store = tempfile.mkdtemp(prefix="absforge-merge-")
     rows = spark.range(400).repartition(8).select((F.col("id") % 5).alias("bucket"), "id")
