@@ -1,7 +1,7 @@
 """Which parts of an article its abstract draws on, by the pairs of neighbouring words they share.
 
 Both jobs work within an article's row: Spark cuts and tokenizes the sections, and a small Python step per
-article counts the pairs, so nothing is shuffled. Its memory is bounded by one batch of articles.
+article counts the pairs, so nothing is shuffled. Only one article of a batch at a time becomes Python objects.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def find_source(abstract: list[str], body: list[str]) -> list[dict]:
 
 
 def _find_sources(abstract: pa.Array, body: pa.Array) -> pa.Array:
-    return pa.array([find_source(a, b) for a, b in zip(abstract.to_pylist(), body.to_pylist())],
+    return pa.array([find_source(a.as_py(), b.as_py()) for a, b in zip(abstract, body)],
                     pa.list_(pa.struct([("place", pa.int32()), ("shared", pa.int64())])))
 
 
@@ -123,7 +123,7 @@ def choose_sentences(abstract: list[str], body: list[str]) -> dict:
 
 
 def _choose_sentences(abstract: pa.Array, body: pa.Array) -> pa.Array:
-    return pa.array([choose_sentences(a, b) for a, b in zip(abstract.to_pylist(), body.to_pylist())],
+    return pa.array([choose_sentences(a.as_py(), b.as_py()) for a, b in zip(abstract, body)],
                     pa.struct([("chosen", pa.list_(pa.int32())), ("score", pa.float64()),
                                ("lead_score", pa.float64())]))
 

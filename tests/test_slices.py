@@ -1,8 +1,12 @@
 """Large Arrow batches are turned into Python objects piece by piece."""
 
+import tracemalloc
+
 import pyarrow as pa
+import pytest
 
 from absforge.functions.batches import SLICE_BYTES, in_slices
+from absforge.operators.align import _choose_sentences, _find_sources
 from absforge.operators.parse import _parse_batches
 
 
@@ -21,3 +25,15 @@ def test_parser_hands_on_parts_of_a_large_batch():
     parsed = list(_parse_batches(())(iter([batch])))
     assert [r for p in parsed for r in p["path"].to_pylist()] == batch["path"].to_pylist()
     assert max(p.num_rows for p in parsed) < 10
+
+
+@pytest.mark.parametrize("count", [_find_sources, _choose_sentences])
+def test_articles_are_aligned_one_at_a_time(count):
+    # Made-up sections, each one long word.
+    texts = pa.array([["a" * 100_000]] * 100)
+    tracemalloc.start()
+    try:
+        assert len(count(texts, texts)) == 100
+        assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    finally:
+        tracemalloc.stop()
